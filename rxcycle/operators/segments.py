@@ -75,7 +75,8 @@ def _carried_headers(records: DataFrame, raw_headers: DataFrame,
 
 
 def assign_claims(lines: DataFrame, fields: list[str],
-                  lines_per_block: int = DEFAULT_LINES_PER_BLOCK) -> DataFrame:
+                  lines_per_block: int = DEFAULT_LINES_PER_BLOCK, *,
+                  clean: bool = True) -> DataFrame:
     """Distinct claim lines with their claim and prescription headers.
 
     ``lines`` is a claim-lines table (copies allowed); ``fields`` the claim
@@ -88,10 +89,12 @@ def assign_claims(lines: DataFrame, fields: list[str],
     * ``rx_line``, ``form``: the line of the prescription's ``SH`` and its
       dosage form, NULL when the line is not inside a prescription of its
       claim (before the claim's first ``SH``).
+
+    ``clean=False`` keeps header text exactly as delivered, U+FFFD included.
     """
     keep = list(dict.fromkeys(["c00"] + fields + HEADER_FIELDS))
-    records = claim_records(lines, keep).withColumn("block", _block(lines_per_block))
-    raw_headers = (claim_records(lines, keep, distinct=False)
+    records = claim_records(lines, keep, clean=clean).withColumn("block", _block(lines_per_block))
+    raw_headers = (claim_records(lines, keep, distinct=False, clean=clean)
                    .where(F.col("c00").isin("RE", "SH"))
                    .select("source_file", "line_no", "c00", *HEADER_FIELDS))
     carried = _carried_headers(records, raw_headers, lines_per_block)

@@ -33,18 +33,19 @@ def strip_replacement(col: Column | str) -> Column:
 
 
 def claim_records(lines: DataFrame, columns: list[str] | None = None, *,
-                  distinct: bool = True) -> DataFrame:
+                  distinct: bool = True, clean: bool = True) -> DataFrame:
     """One row per distinct (source_file, line_no), text fields cleaned.
 
     Copies of a line are equal in every column, so a plain ``distinct``
     removes them: a hash aggregate whose map-side partial step collapses
     copies before the shuffle, however many there are. ``columns`` restricts
     the output (and so the Parquet scan) to what the caller needs; the key
-    columns are always kept. ``distinct=False`` only cleans the fields.
+    columns are always kept. ``distinct=False`` keeps copies;
+    ``clean=False`` keeps the text exactly as delivered.
     """
     wanted = RECORD_COLUMNS if columns is None else list(dict.fromkeys(
         ["source_file", "line_no"] + columns))
-    cleaned = lines.select(*[strip_replacement(c).alias(c) if c in CLAIM_TEXT_FIELDS
+    cleaned = lines.select(*[strip_replacement(c).alias(c) if clean and c in CLAIM_TEXT_FIELDS
                              else F.col(c) for c in wanted])
     return cleaned.distinct() if distinct else cleaned
 
