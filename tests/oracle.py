@@ -61,6 +61,7 @@ def assert_same_rows(spark_df, con, sql: str, columns: list[str] | None = None):
     want = normalise(want_rel.fetchall())
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
     if got != want:
-        missing = [r for r in want if r not in set(got)][:5]
-        extra = [r for r in got if r not in set(want)][:5]
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set][:5]
+        extra = [r for r in got if r not in want_set][:5]
         raise AssertionError(f"rows differ; only in SQL: {missing}; only in Spark: {extra}")
