@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import holiday_date
-from .dimensions import broadcast_checked
 
 SUNDAY = 1  # dayofweek(): 1 = Sunday ... 7 = Saturday; Saturday is open.
 
@@ -69,17 +68,30 @@ def sunday_rule(date: Column) -> Column:
     return F.when(F.dayofweek(date) == SUNDAY, F.date_add(date, 1)).otherwise(date)
 
 
+def holiday_span(holidays: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+    """First and last listed closed day (one small job over the holiday list)."""
+    row = closed_days(holidays).agg(F.min("hdate").alias("lo"), F.max("hdate").alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
 def roll_forward(df: DataFrame, date_col: str, out_col: str, holidays: DataFrame,
                  max_days: int = MAX_CALENDAR_DAYS) -> DataFrame:
     """Add ``out_col``: the first day on or after ``date_col`` that is open.
 
     Saturdays are open and an open day maps to itself. The lookup calendar
-    spans the holiday list (plus margins) and is broadcast when its row
-    count is at most ``max_days``; otherwise it is shuffle-joined.
+    spans the holiday list plus margins, so its row count is known from the
+    list's first and last day; it is broadcast when that count is at most
+    ``max_days`` and shuffle-joined otherwise.
     """
-    cal = business_calendar(holidays).select(
+    lo, hi = holiday_span(holidays)
+    if lo is None:
+        rolled = sunday_rule(F.col(date_col))
+        return df.withColumn(out_col, F.when(F.col(date_col).isNotNull(), rolled))
+    start, end = lo - dt.timedelta(days=LEAD_DAYS), hi + dt.timedelta(days=TAIL_DAYS)
+    cal = business_calendar(holidays, start, end).select(
         F.col("day").alias("_cal_day"), F.col("next_open").alias("_cal_next"))
-    cal = broadcast_checked(cal, max_days)
+    if (end - start).days + 1 <= max_days:
+        cal = F.broadcast(cal)
     joined = df.join(cal, F.col(date_col) == F.col("_cal_day"), "left")
     rolled = F.coalesce(F.col("_cal_next"), sunday_rule(F.col(date_col)))
     return joined.withColumn(out_col, F.when(F.col(date_col).isNotNull(), rolled)).drop(

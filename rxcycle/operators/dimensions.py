@@ -28,17 +28,22 @@ def broadcast_checked(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def drug_dimension(master: DataFrame) -> DataFrame:
+def drug_dimension(master: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The drug master as a join dimension: ``densan_code, drugname, YJcode``.
 
-    Fails with :class:`DuplicateKeyError` naming the repeated codes when a
-    code occurs twice, instead of letting a join multiply drug lines.
+    One small job counts rows and distinct codes. A repeated code fails
+    with :class:`DuplicateKeyError` naming examples, instead of letting a
+    join multiply drug lines; a master of at most ``max_rows`` rows comes
+    back marked for broadcast.
     """
     dim = master.select(F.col("densan_code").cast("long").alias("densan_code"),
                         "drugname", "YJcode")
-    repeated = (dim.groupBy("densan_code").count().where(F.col("count") > 1)
-                .orderBy("densan_code").limit(5).collect())
-    if repeated:
+    sizes = dim.agg(F.count("*").alias("rows"),
+                    F.count_distinct("densan_code").alias("codes"),
+                    F.count("densan_code").alias("filled")).first()
+    if sizes["codes"] != sizes["filled"]:
+        repeated = (dim.groupBy("densan_code").count().where(F.col("count") > 1)
+                    .orderBy("densan_code").limit(5).collect())
         codes = ", ".join(str(r["densan_code"]) for r in repeated)
         raise DuplicateKeyError(f"drug master repeats densan_code: {codes}")
-    return dim
+    return F.broadcast(dim) if sizes["rows"] <= max_rows else dim

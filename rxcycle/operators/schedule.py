@@ -31,7 +31,6 @@ from ..functions.dates import era_to_date
 from ..functions.numbers import PLAIN_NUMBER, WHOLE_NUMBER, plain_number, whole_number
 from ..schemas import SCHEDULE_COLUMNS
 from .calendar import roll_forward
-from .dimensions import broadcast_checked
 from .segments import DEFAULT_LINES_PER_BLOCK, assign_claims
 
 # Dosage forms dosed per day (internal medicine and its liquid form).
@@ -116,15 +115,14 @@ def drug_lines(rx_lines: DataFrame, drugs: DataFrame) -> DataFrame:
     """``IY`` lines with ``densan_code``, ``amount``, ``medicine`` and ``YJcode``.
 
     Unknown or unreadable codes keep a NULL name. ``drugs`` is the checked
-    drug dimension (:func:`.dimensions.drug_dimension`), broadcast after a
-    size check.
+    drug dimension (:func:`.dimensions.drug_dimension`), which carries its
+    broadcast mark when its size allows.
     """
     iy = rx_lines.where(F.col("c00") == "IY").select(
         "source_file", "line_no", "rx_line",
         whole_number("c02", "long").alias("densan_code"),
         plain_number("c03").alias("amount"))
-    dim = broadcast_checked(drugs.select("densan_code", F.col("drugname").alias("medicine"),
-                                         "YJcode"))
+    dim = drugs.select("densan_code", F.col("drugname").alias("medicine"), "YJcode")
     return iy.join(dim, "densan_code", "left")
 
 

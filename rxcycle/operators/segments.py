@@ -7,19 +7,25 @@ the end of its claim. There are no foreign keys: position is the only link.
 Position is resolved with running window aggregates, but never over a whole
 file in one task. Lines are grouped into blocks of ``lines_per_block``
 consecutive line numbers and each ``(source_file, block)`` is one window
-partition, so a file of any size spreads over many tasks. What a block
-needs from the earlier blocks of its file comes from a per-block summary:
+partition, so a file of any size spreads over many tasks. This is the one
+shuffle of the claim lines. Inside a block the lines are sorted by number,
+so the copies of a line delivered twice sit next to each other and are
+dropped there (``lag``), without a separate de-duplication shuffle.
 
-* a hash aggregate gives each block's last ``RE`` line, last ``SH`` line and
-  number of ``RE`` lines (numbers only, so it stays a hash aggregate with a
-  map-side partial step);
+What a block needs from the earlier blocks of its file comes from a
+per-block summary:
+
+* a hash aggregate over the scan gives each block's last ``RE`` line and
+  last ``SH`` line (numbers only, so copies do not matter and the map-side
+  partial step reduces it to one row per block and task);
 * a window over the blocks of a file carries them forward;
 * the header fields of the few carried lines (at most one ``RE`` and one
   ``SH`` per block after the first) are fetched by a join against the
   header lines, with the tiny carried table on the build side.
 
-Inside a block the last header is carried as a struct whose first field is
-its line number, so ``max`` picks the latest one and a NULL name or dosage
+Inside a block the last header is carried as a struct (line number and
+fields): the struct of a header line is never NULL, so the running
+``last(..., ignorenulls)`` picks the latest header and a NULL name or dosage
 form can never be filled from an earlier claim.
 """
 
@@ -46,25 +52,31 @@ def _block(lines_per_block: int) -> Column:
     return F.floor((F.col("line_no") - 1) / F.lit(lines_per_block)).cast("long")
 
 
-def _carried_headers(records: DataFrame, raw_headers: DataFrame,
-                     lines_per_block: int) -> DataFrame:
+def _carried_headers(lines: DataFrame, fields: list[str], lines_per_block: int,
+                     clean: bool, number_claims: bool) -> DataFrame:
     """Per block after a file's first: the claim and prescription carried into it."""
-    summary = (records.groupBy("source_file", "block")
-               .agg(F.max(F.when(_is("RE"), F.col("line_no"))).alias("block_re_line"),
-                    F.max(F.when(_is("SH"), F.col("line_no"))).alias("block_sh_line"),
-                    F.count_if(_is("RE")).alias("block_claims")))
+    keys = claim_records(lines, ["c00"], distinct=False, clean=False).withColumn(
+        "block", _block(lines_per_block))
+    aggs = [F.max(F.when(_is("RE"), F.col("line_no"))).alias("block_re_line"),
+            F.max(F.when(_is("SH"), F.col("line_no"))).alias("block_sh_line")]
+    if number_claims:
+        aggs.append(F.count_distinct(F.when(_is("RE"), F.col("line_no"))).alias("block_claims"))
+    summary = keys.groupBy("source_file", "block").agg(*aggs)
     earlier = Window.partitionBy("source_file").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1)
-    carried = (summary.select(
+    carried = summary.select(
         "source_file", "block",
         F.max("block_re_line").over(earlier).alias("carried_re_line"),
         F.max("block_sh_line").over(earlier).alias("carried_sh_line"),
-        F.coalesce(F.sum("block_claims").over(earlier), F.lit(0)).alias("claims_before"))
-        .where(F.col("block") > 0))
-    re_heads = raw_headers.where(_is("RE")).select(
+        (F.coalesce(F.sum("block_claims").over(earlier), F.lit(0)) if number_claims
+         else F.lit(None).cast("long")).alias("claims_before"))
+    carried = carried.where(F.col("block") > 0)
+    heads = (claim_records(lines, ["c00"] + HEADER_FIELDS, distinct=False, clean=clean)
+             .where(F.col("c00").isin("RE", "SH")))
+    re_heads = heads.where(_is("RE")).select(
         "source_file", F.col("line_no").alias("carried_re_line"),
         F.col("c04").alias("carried_name"), F.col("c12").alias("carried_hospital"))
-    sh_heads = raw_headers.where(_is("SH")).select(
+    sh_heads = heads.where(_is("SH")).select(
         "source_file", F.col("line_no").alias("carried_sh_line"),
         F.col("c02").alias("carried_form"))
     # Header lines may be delivered twice; their copies are equal, so the
@@ -76,7 +88,7 @@ def _carried_headers(records: DataFrame, raw_headers: DataFrame,
 
 def assign_claims(lines: DataFrame, fields: list[str],
                   lines_per_block: int = DEFAULT_LINES_PER_BLOCK, *,
-                  clean: bool = True) -> DataFrame:
+                  clean: bool = True, number_claims: bool = False) -> DataFrame:
     """Distinct claim lines with their claim and prescription headers.
 
     ``lines`` is a claim-lines table (copies allowed); ``fields`` the claim
@@ -85,7 +97,8 @@ def assign_claims(lines: DataFrame, fields: list[str],
 
     * ``claim_line``, ``name``, ``hospital``: the line of the claim's ``RE``
       and its fields (NULL before the file's first ``RE``);
-    * ``claim_no``: the number of ``RE`` lines of the file up to this line;
+    * ``claim_no``: with ``number_claims``, the number of ``RE`` lines of the
+      file up to this line (NULL otherwise);
     * ``rx_line``, ``form``: the line of the prescription's ``SH`` and its
       dosage form, NULL when the line is not inside a prescription of its
       claim (before the claim's first ``SH``).
@@ -93,24 +106,26 @@ def assign_claims(lines: DataFrame, fields: list[str],
     ``clean=False`` keeps header text exactly as delivered, U+FFFD included.
     """
     keep = list(dict.fromkeys(["c00"] + fields + HEADER_FIELDS))
-    records = claim_records(lines, keep, clean=clean).withColumn("block", _block(lines_per_block))
-    raw_headers = (claim_records(lines, keep, distinct=False, clean=clean)
-                   .where(F.col("c00").isin("RE", "SH"))
-                   .select("source_file", "line_no", "c00", *HEADER_FIELDS))
-    carried = _carried_headers(records, raw_headers, lines_per_block)
-
-    running = Window.partitionBy("source_file", "block").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    records = (claim_records(lines, keep, distinct=False, clean=clean)
+               .withColumn("block", _block(lines_per_block)))
+    carried = _carried_headers(lines, fields, lines_per_block, clean, number_claims)
+
+    in_order = Window.partitionBy("source_file", "block").orderBy("line_no")
+    once = (records.withColumn("_prev_line", F.lag("line_no").over(in_order))
+            .where(F.col("_prev_line").isNull() | (F.col("_prev_line") != F.col("line_no")))
+            .drop("_prev_line"))
+    running = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     claim_head = F.when(_is("RE"), F.struct(
         F.col("line_no").alias("line"), F.col("c04").alias("name"),
         F.col("c12").alias("hospital")))
     rx_head = F.when(_is("SH"), F.struct(F.col("line_no").alias("line"),
                                           F.col("c02").alias("form")))
-    local = records.select(
+    counts = [F.count_if(_is("RE")).over(running).alias("local_claims")] if number_claims else []
+    local = once.select(
         "*",
-        F.max(claim_head).over(running).alias("local_re"),
-        F.max(rx_head).over(running).alias("local_sh"),
-        F.count_if(_is("RE")).over(running).alias("local_claims"))
+        F.last(claim_head, ignorenulls=True).over(running).alias("local_re"),
+        F.last(rx_head, ignorenulls=True).over(running).alias("local_sh"),
+        *counts)
 
     joined = local.join(carried, ["source_file", "block"], "left")
     carried_claim = F.when(F.col("carried_re_line").isNotNull(), F.struct(
@@ -121,20 +136,22 @@ def assign_claims(lines: DataFrame, fields: list[str],
     claim = F.coalesce(F.col("local_re"), carried_claim)
     rx = F.coalesce(F.col("local_sh"), carried_rx)
     inside = claim.isNotNull() & rx.isNotNull() & (rx.getField("line") > claim.getField("line"))
+    claim_no = ((F.coalesce(F.col("claims_before"), F.lit(0)) + F.col("local_claims"))
+                if number_claims else F.lit(None).cast("long"))
     out_fields = [c for c in dict.fromkeys(["c00"] + fields)]
     return joined.select(
         "source_file", "line_no", *out_fields,
         claim.getField("line").alias("claim_line"),
         claim.getField("name").alias("name"),
         claim.getField("hospital").alias("hospital"),
-        (F.coalesce(F.col("claims_before"), F.lit(0)) + F.col("local_claims")).alias("claim_no"),
+        claim_no.alias("claim_no"),
         F.when(inside, rx.getField("line")).alias("rx_line"),
         F.when(inside, rx.getField("form")).alias("form"))
 
 
 def claim_segments(lines: DataFrame, lines_per_block: int = DEFAULT_LINES_PER_BLOCK) -> DataFrame:
     """``(source_file, line_no, claim_no)`` for every line at or after its file's first ``RE``."""
-    assigned = assign_claims(lines, [], lines_per_block)
+    assigned = assign_claims(lines, [], lines_per_block, number_claims=True)
     return (assigned.where(F.col("claim_line").isNotNull())
             .select("source_file", "line_no", "claim_no"))
 
@@ -147,7 +164,8 @@ def prescription_segments(lines: DataFrame,
     prescription's ``SH`` among its claim's ``SH`` lines, from a window over
     ``SH`` lines only (partitioned by claim), joined back by ``SH`` line.
     """
-    inside = assign_claims(lines, [], lines_per_block).where(F.col("rx_line").isNotNull())
+    inside = (assign_claims(lines, [], lines_per_block, number_claims=True)
+              .where(F.col("rx_line").isNotNull()))
     by_claim = Window.partitionBy("source_file", "claim_line").orderBy("line_no")
     ranks = (inside.where(_is("SH"))
              .select("source_file", F.col("line_no").alias("rx_line"),
