@@ -646,3 +646,35 @@ def scan_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -
     (inputs.history(spark, tables_dir).select(*HISTORY_COLUMNS)
      .write.mode("overwrite").option("header", "true").csv(out))
     return spark.read.option("header", "true").option("inferSchema", "true").csv(out)
+
+
+# --- workload reports ---------------------------------------------------------------------
+
+def refill_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pharmacy and due day: store items to prepare, patients and distinct drugs."""
+    store = scan_store(spark, tables_dir).where(F.col("nextDate").isNotNull())
+    return (store.groupBy("pharmacy_code", "nextDate")
+            .agg(F.count("*").alias("items"), F.count_distinct("name").alias("patients"),
+                 F.count_distinct("medicine").alias("medicines")))
+
+
+LATE_AFTER_DAYS = 31
+
+
+def late_claim_files(spark: SparkSession, tables_dir: str,
+                     late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Claim files that arrived more than ``late_after_days`` after their service month.
+
+    The service month is the ``YYYY-MM`` folder of the file's path; lateness
+    counts from the month's last day to the day the file was loaded. These are
+    the files whose rows reach the schedule late (see the schedule stream).
+    """
+    lines = inputs.claim_lines(spark, tables_dir)
+    files = (lines.groupBy("source_file", "pharmacy_code", "payer")
+             .agg(F.max("loaded_at").alias("loaded_at"),
+                  F.count_distinct("line_no").alias("lines")))
+    month = F.try_to_date(F.regexp_extract("source_file", r"/(\d{4}-\d{2})/", 1), "yyyy-MM")
+    late = F.datediff(F.to_date("loaded_at"), F.last_day(month))
+    return (files.select("source_file", "pharmacy_code", "payer", month.alias("service_month"),
+                         "loaded_at", late.alias("days_late"), "lines")
+            .where(F.col("days_late") > late_after_days))
