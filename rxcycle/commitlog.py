@@ -27,11 +27,9 @@ class CommitLog:
     def records(self) -> DataFrame | None:
         """All records, or None when nothing was committed yet."""
         try:
-            log = self.spark.read.schema(self.schema).json(self.path)
-            log.limit(1).count()
+            return self.spark.read.schema(self.schema).json(self.path)
         except AnalysisException:
             return None
-        return log
 
     def latest(self, order_col: str):
         """The record with the greatest ``order_col`` (a Row), or None."""

@@ -543,6 +543,13 @@ def _appended_rows(hist: DataFrame, new_sheet: DataFrame) -> DataFrame:
           for c in HISTORY_COLUMNS[1:]])
 
 
+def union_history(spark: SparkSession, tables_dir: str, exclude: str = EXCLUDE) -> DataFrame:
+    """The history followed by the rows after its cutoff (duplicates kept), not written."""
+    hist = inputs.history(spark, tables_dir).select(*HISTORY_COLUMNS)
+    new = V.sheet_text(rows_after_cutoff(spark, tables_dir, exclude))
+    return hist.unionByName(_appended_rows(hist, new))
+
+
 def append_history(spark: SparkSession, tables_dir: str, exclude: str = EXCLUDE,
                    out_dir: str | None = None) -> DataFrame:
     """The history with the rows after the cutoff appended (duplicates kept).

@@ -38,20 +38,31 @@ class ScheduleStore:
         self.root = root.rstrip("/")
         self.name = name
         self._log = CommitLog(spark, self.root, COMMIT_SCHEMA)
+        self._head = self._log.latest("version")
+
+    def _latest(self):
+        """The newest commit: read once, then kept current by this writer's own commits."""
+        return self._head
+
+    def refresh(self) -> None:
+        """Re-read the commit log (after another writer may have committed)."""
+        self._head = self._log.latest("version")
 
     def exists(self) -> bool:
-        head = self._log.latest("version")
+        head = self._latest()
         return head is not None and not head["dropped"]
 
     def version(self) -> int:
-        head = self._log.latest("version")
+        head = self._latest()
         return -1 if head is None else head["version"]
 
     def _commit(self, snapshot: str | None, dropped: bool = False) -> None:
-        self._log.append((self.version() + 1, snapshot, dropped, dt.datetime.now().isoformat()))
+        record = (self.version() + 1, snapshot, dropped, dt.datetime.now().isoformat())
+        self._log.append(record)
+        self._head = dict(zip(["version", "snapshot", "dropped", "committed_at"], record))
 
     def read(self) -> DataFrame:
-        head = self._log.latest("version")
+        head = self._latest()
         if head is None or head["dropped"]:
             raise StoreNotFoundError(f"store {self.name} not found at {self.root}")
         return self.spark.read.schema(STORE).parquet(head["snapshot"]).select(*STORE_COLUMNS)
