@@ -4,6 +4,8 @@ A dimension is broadcast only after its row count has been measured and
 found under a limit. Above the limit it is left to the planner, which
 shuffles both sides (or broadcasts at run time if adaptive execution
 measures it small), so a dimension that grows never overwhelms executors.
+The business calendar is sized from the holiday list instead
+(:func:`.calendar.roll_forward`).
 """
 
 from __future__ import annotations
@@ -19,15 +21,6 @@ class DuplicateKeyError(ValueError):
     """A dimension that must be keyed by a column repeats a value of it."""
 
 
-def broadcast_checked(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    Runs one small counting job over the dimension.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def drug_dimension(master: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The drug master as a join dimension: ``densan_code, drugname, YJcode``.
 

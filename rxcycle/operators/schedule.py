@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import era_to_date
-from ..functions.numbers import PLAIN_NUMBER, WHOLE_NUMBER, plain_number, whole_number
+from ..functions.numbers import PLAIN_NUMBER, plain_number, whole_number
 from ..schemas import SCHEDULE_COLUMNS
 from .calendar import roll_forward
 from .segments import DEFAULT_LINES_PER_BLOCK, assign_claims

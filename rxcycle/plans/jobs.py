@@ -24,8 +24,7 @@ from ..operators import items as I
 from ..operators import visits as V
 from ..operators.calendar import business_calendar, closed_days, roll_forward
 from ..operators.outbound import latest_outbound, with_package_standard
-from ..operators.schedule import (DAILY_FORMS, ScheduleParts, pair_dispensings, quantity,
-                                  schedule_columns)
+from ..operators.schedule import DAILY_FORMS, ScheduleParts, quantity
 from ..operators.segments import (DEFAULT_LINES_PER_BLOCK, assign_claims, claim_segments,
                                   prescription_segments)
 from ..schemas import HISTORY_COLUMNS, SCHEDULE, STORE_COLUMNS, STORE_KEY
@@ -175,13 +174,12 @@ def total_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_drugs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct drug line with its code, amount, drug name and second identifier."""
-    from ..operators.dimensions import broadcast_checked
     iy = (claim_records(inputs.claim_lines(spark, tables_dir), ["c00", "c02", "c03"])
           .where(F.col("c00") == "IY")
           .select("source_file", "line_no", whole_number("c02", "long").alias("densan_code"),
                   plain_number("c03").alias("amount")))
-    dim = broadcast_checked(inputs.drugs(spark, tables_dir)
-                            .select("densan_code", F.col("drugname").alias("medicine"), "YJcode"))
+    dim = inputs.drugs(spark, tables_dir).select(
+        "densan_code", F.col("drugname").alias("medicine"), "YJcode")
     return iy.join(dim, "densan_code", "left").select(
         "source_file", "line_no", "densan_code", "amount", "medicine", "YJcode")
 
