@@ -37,7 +37,7 @@ def _compose(text: str, files: dict[str, str]) -> str:
     return chain + ("\n" + tail if tail.startswith(",") else "\n" + tail)
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Job name to complete SQL text, for every job that has a ``.sql`` file."""
     files = _files()
     return {name: _compose(text, files) for name, text in sorted(files.items())

@@ -8,10 +8,10 @@ import pytest
 
 import oracle
 from rxcycle.plans import jobs
-from rxcycle.plans.sql import reference_sql
+from rxcycle.plans.sql import sql_statements
 from rxcycle.streaming import claims as streams
 
-STATEMENTS = reference_sql()
+STATEMENTS = sql_statements()
 
 
 def job(name):
