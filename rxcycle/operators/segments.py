@@ -20,8 +20,10 @@ per-block summary:
   partial step reduces it to one row per block and task);
 * a window over the blocks of a file carries them forward;
 * the header fields of the few carried lines (at most one ``RE`` and one
-  ``SH`` per block after the first) are fetched by a join against the
-  header lines, with the tiny carried table on the build side.
+  ``SH`` per block after the first) are fetched by filtering the header
+  lines with a semi-join against the carried table, which is broadcast
+  (at most lines / ``lines_per_block`` rows), so header lines are never
+  shuffled.
 
 Inside a block the last header is carried as a struct (line number and
 fields): the struct of a header line is never NULL, so the running
@@ -73,17 +75,26 @@ def _carried_headers(lines: DataFrame, fields: list[str], lines_per_block: int,
     carried = carried.where(F.col("block") > 0)
     heads = (claim_records(lines, ["c00"] + HEADER_FIELDS, distinct=False, clean=clean)
              .where(F.col("c00").isin("RE", "SH")))
-    re_heads = heads.where(_is("RE")).select(
-        "source_file", F.col("line_no").alias("carried_re_line"),
-        F.col("c04").alias("carried_name"), F.col("c12").alias("carried_hospital"))
-    sh_heads = heads.where(_is("SH")).select(
-        "source_file", F.col("line_no").alias("carried_sh_line"),
-        F.col("c02").alias("carried_form"))
+    # The carried table has at most one row per block after a file's first,
+    # i.e. at most lines / lines_per_block rows, so it is the broadcast side:
+    # the header lines are only filtered against it, never shuffled.
+    wanted = F.broadcast(carried.select("source_file", "carried_re_line", "carried_sh_line"))
+    re_heads = (heads.where(_is("RE"))
+                .join(wanted.select("source_file", F.col("carried_re_line").alias("line_no")),
+                      ["source_file", "line_no"], "left_semi")
+                .select("source_file", F.col("line_no").alias("carried_re_line"),
+                        F.col("c04").alias("carried_name"), F.col("c12").alias("carried_hospital"))
+                .distinct())
+    sh_heads = (heads.where(_is("SH"))
+                .join(wanted.select("source_file", F.col("carried_sh_line").alias("line_no")),
+                      ["source_file", "line_no"], "left_semi")
+                .select("source_file", F.col("line_no").alias("carried_sh_line"),
+                        F.col("c02").alias("carried_form"))
+                .distinct())
     # Header lines may be delivered twice; their copies are equal, so the
-    # joined rows collapse with a distinct over this small table.
+    # distinct above leaves one row per carried line.
     return (carried.join(re_heads, ["source_file", "carried_re_line"], "left")
-            .join(sh_heads, ["source_file", "carried_sh_line"], "left")
-            .distinct())
+            .join(sh_heads, ["source_file", "carried_sh_line"], "left"))
 
 
 def assign_claims(lines: DataFrame, fields: list[str],
