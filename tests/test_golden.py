@@ -169,3 +169,29 @@ def test_json_amounts(spark):
         STORE)
     out = {r["tableKey"]: r["json"] for r in json_items(items).collect()}
     assert '"total_amount":28,' in out["k1"] and '"total_amount":-1.5,' in out["k2"]
+
+
+def test_golden_rows_from_cp932_claim_files(spark, scratch):
+    """The fixture claims written as Windows code page files, read raw, give the same rows."""
+    import os
+
+    from fixture_claims import MASTER, HOLIDAYS, NATIONAL, TOKYO
+    from rxcycle.sources.claims import read_claim_files
+    paths = {}
+    for payer, text in (("tokyo", TOKYO), ("national", NATIONAL)):
+        folder = os.path.join(scratch, "raw", payer)
+        os.makedirs(folder)
+        paths[payer] = os.path.join(folder, "RECEIPTY.CYO")
+        with open(paths[payer], "wb") as f:
+            f.write((text.replace("\n", "\r\n") + "\r\n").encode("cp932"))
+    lines = read_claim_files(spark, paths["tokyo"], payer="tokyo", pharmacy_code=PHARMACY) \
+        .unionByName(read_claim_files(spark, paths["national"], payer="national",
+                                      pharmacy_code=PHARMACY))
+    tables = os.path.join(scratch, "tables")
+    lines.write.parquet(os.path.join(tables, "claim_lines.parquet"))
+    spark.createDataFrame(MASTER, "densan_code long, drugname string, YJcode string, unit string") \
+        .write.parquet(os.path.join(tables, "drug_master.parquet"))
+    spark.createDataFrame([(h, None) for h in HOLIDAYS], "hdate string, hname string") \
+        .write.parquet(os.path.join(tables, "holidays.parquet"))
+    rows = jobs.refill_schedule(spark, tables).collect()
+    assert as_expected(rows) == sorted(EXPECTED, key=repr)
