@@ -29,7 +29,7 @@ from rxcycle.workspace import checkpoint_root
 #: Keys per set and min-hashes per key: 0.8 ** 3 = 0.512, and 0.488 ** 33 = 5e-11.
 KEYS, ROWS = 33, 3
 #: Larger tiles are searched in blocks of this many sets.
-TILE = 1024
+TILE = 2048
 FACTORS = mix(np.arange(1, KEYS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -101,13 +101,15 @@ def _may_link(sizes: np.ndarray, differing: np.ndarray) -> np.ndarray:
 
 
 def _promising(stars: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` that the bitmap bound doesn't rule out; ``a`` keeps its smallest ``b``."""
+    """Pairs ``a, b`` that the bitmap bound doesn't rule out; ``a`` keeps its closest ``b``."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = zip(batch.column("bits_a").to_pylist(), batch.column("bits_b").to_pylist())
             differing = np.fromiter((_differing_bits(a, b) for a, b in bits), np.int64, batch.num_rows)
             good = _may_link(batch.column("sizes").to_numpy(), differing)
-            yield batch.select(["a", "b"]).filter(pa.array(good))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(differing)],
+                names=["a", "b", "differing"]).filter(pa.array(good))
 
     def side(name: str) -> DataFrame:
         return nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"),
@@ -116,7 +118,8 @@ def _promising(stars: DataFrame, nodes: DataFrame) -> DataFrame:
     kind = nodes.schema["node"].dataType.simpleString()
     pairs = (stars.join(side("a"), "a").join(side("b"), "b")
              .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("sizes"), "bits_a", "bits_b"))
-    return pairs.mapInArrow(check, f"a {kind}, b {kind}").groupBy("a").agg(F.min("b").alias("b"))
+    return (pairs.mapInArrow(check, f"a {kind}, b {kind}, differing long").groupBy("a")
+            .agg(F.min(F.struct("differing", "b")).alias("best")).select("a", F.col("best.b").alias("b")))
 
 
 def _linked(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -140,13 +143,41 @@ def _linked(pairs: DataFrame, members: DataFrame) -> DataFrame:
         intersect, f"a {kind}, b {kind}, linked boolean")
 
 
-def tile_candidates(cells: pd.DataFrame, most: int) -> pd.DataFrame:
-    """Pairs of different components in each cell that the bitmaps don't rule out.
+def spanning_pairs(low: np.ndarray, high: np.ndarray, forests: int) -> np.ndarray:
+    """Which of the edges between ``low`` and ``high``, best first, lie in spanning forests.
+
+    Takes the best spanning forest, then the best one of the edges left, ``forests`` times. A few
+    forests hold the graph together like all its edges do, with fewer edges than nodes in each.
+    """
+    chosen = np.zeros(len(low), dtype=bool)
+    for _ in range(forests):
+        parent = np.arange(max(low.max(initial=-1), high.max(initial=-1)) + 1)
+        edges = np.flatnonzero(~chosen)
+        while len(edges := edges[parent[low[edges]] != parent[high[edges]]]):
+            # Every group of nodes takes its best edge to another group.
+            ends = np.stack([parent[low[edges]], parent[high[edges]]], axis=1).ravel()
+            best = edges[np.unique(np.unique(ends, return_index=True)[1] // 2)]
+            chosen[best] = True
+            root = parent.tolist()
+            for x, y in zip(low[best].tolist(), high[best].tolist()):
+                while root[x] != x:
+                    x = root[x]
+                while root[y] != y:
+                    y = root[y]
+                root[max(x, y)] = min(x, y)
+            parent = np.array(root)
+            while (parent != parent[parent]).any():
+                parent = parent[parent]
+    return chosen
+
+
+def tile_candidates(cells: pd.DataFrame, forests: int) -> pd.DataFrame:
+    """Pairs that may connect the components in each cell, as far as the bitmaps tell.
 
     ``cells`` has ``cell, node, n, label, bits`` sorted by ``cell`` and ``n``, with bitmaps of
     one length. All pairs at one distance in that order are compared at once, for growing
-    distances, until the size band ends. Of every two components in a cell at most ``most``
-    pairs, the closest ones, are returned; ``more`` tells that others were left out.
+    distances, until the size band ends. Of the pairs that pass, the closest ones that span the
+    components of a cell are returned, ``forests`` times over; ``more`` tells that some are left.
     """
     bits = np.frombuffer(b"".join(cells["bits"]), dtype=np.uint64).reshape(len(cells), -1)
     cell, size, label = (cells[c].to_numpy() for c in ("cell", "n", "label"))
@@ -164,17 +195,16 @@ def tile_candidates(cells: pd.DataFrame, most: int) -> pd.DataFrame:
         if good.any():
             found.append(np.stack([a[good], b[good], differing[good]]))
     a, b, differing = np.concatenate([np.zeros((3, 0), np.int64), *found], axis=1)
+    order = np.lexsort((b, a, differing / np.maximum(size[a] + size[b], 1)))
+    a, b = a[order], b[order]
+    group = cells.groupby(["cell", "label"]).ngroup().to_numpy()
+    chosen = spanning_pairs(group[a], group[b], forests)
     node = cells["node"].to_numpy()
-    pairs = pd.DataFrame({"a": np.maximum(node[a], node[b]), "b": np.minimum(node[a], node[b]),
-                          "cell": cell[a], "far": differing / np.maximum(size[a] + size[b], 1),
-                          "low": np.minimum(label[a], label[b]), "high": np.maximum(label[a], label[b])})
-    pairs = pairs.sort_values(["far", "a", "b"])
-    groups = pairs.groupby(["cell", "low", "high"])
-    pairs["more"] = groups["a"].transform("size") > most
-    return pairs[groups.cumcount() < most][["a", "b", "more"]]
+    return pd.DataFrame({"a": np.maximum(node[a], node[b])[chosen], "b": np.minimum(node[a], node[b])[chosen],
+                         "more": not chosen.all()})
 
 
-def _search_tiles(tiles: DataFrame, nodes: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+def _search_tiles(tiles: DataFrame, nodes: DataFrame, labels: DataFrame, forests: int) -> DataFrame:
     """Candidates ``a, b, more`` from all tiles whose members are in several components."""
     rows = (tiles.join(labels, "node", "left")
             .withColumn("label", F.coalesce("component", "node")).drop("component"))
@@ -217,7 +247,7 @@ def _search_tiles(tiles: DataFrame, nodes: DataFrame, labels: DataFrame, most: i
             folded = [(lambda x: (x[:width // 8] ^ x[width // 8:]).tobytes())(np.frombuffer(b, np.uint64))
                       for b in cells.loc[long, "bits"]]
             cells.loc[long, "bits"] = folded
-            yield tile_candidates(cells, most)
+            yield tile_candidates(cells, forests)
 
     kind = nodes.schema["node"].dataType.simpleString()
     return (placed.repartition("width", "cell").sortWithinPartitions("width", "cell", "n")
@@ -261,16 +291,16 @@ def shingle_components(documents: DataFrame, width: int = 5) -> DataFrame:
                .mapInArrow(arrays, f"node {kind}, members binary").checkpoint())
     stars = tiles.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     tried = _linked(_promising(stars, nodes), members).checkpoint()
-    tiles, most = tiles.drop("pivot"), 2
+    tiles, forests = tiles.drop("pivot"), 16
     while True:
         labels = connected_components(tried.where("linked")).checkpoint()
-        candidates = _search_tiles(tiles, nodes, labels, most).checkpoint()
+        candidates = _search_tiles(tiles, nodes, labels, forests).checkpoint()
         fresh = candidates.join(tried, ["a", "b"], "left_anti").select("a", "b")
         tested = _linked(fresh, members).checkpoint()
         count, more = tested.count(), candidates.agg(F.max("more")).first()[0]
         if not count and not more:
             break
-        tried, most = tried.unionByName(tested), most * 16
+        tried, forests = tried.unionByName(tested), forests * 16
     merged = features.join(
         sets.select("set_a", "set_b", F.col("first.doc_id").alias("node")), ["set_a", "set_b"], "left")
     return merged.join(labels, "node", "left").select(
