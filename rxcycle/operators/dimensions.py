@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def sized_broadcast(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``table`` marked for broadcast if it is counted small enough, else left to the planner."""
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 class DuplicateKeyError(ValueError):
     """A dimension that must be keyed by a column repeats a value of it."""
 

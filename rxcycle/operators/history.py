@@ -4,9 +4,10 @@ The history is the sheet as exported, one row per sheet row (``row_no``
 gives the sheet order). Its dates are hand-typed ``yyyy/M/d`` text; all
 typing is NULL-safe, so a bad cell never stops a load.
 
-Per-pharmacy statistics are hash aggregates (with map-side partial steps)
-joined back to the rows, never windows over a pharmacy: one pharmacy may
-hold a large share of all rows.
+Per-pharmacy statistics are hash aggregates (with map-side partial steps),
+never windows over a pharmacy: one pharmacy may hold a large share of all
+rows. They have one row per pharmacy and are broadcast back to the rows after
+a size check, so the rows themselves are not shuffled by pharmacy.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import format_sheet_date, sheet_date
 from ..functions.numbers import amount_decimal, amount_text
 from ..schemas import HISTORY_COLUMNS, STORE_COLUMNS, STORE_KEY
+from .dimensions import sized_broadcast
 
 MARK_COLUMNS = ["mark", "mark2", "standard"]
 
@@ -45,15 +47,12 @@ def date_bounds(history: DataFrame) -> DataFrame:
 def previous_dispense_dates(history: DataFrame) -> DataFrame:
     """Second-latest distinct dispensing day per pharmacy: the cutoff for new rows.
 
-    Two hash aggregates: the latest day, then the latest day before it. A
-    pharmacy with fewer than two distinct days gets a NULL cutoff.
+    One aggregate whose map-side step already reduces each task's rows to
+    distinct days, of which a pharmacy has at most a few thousand. A pharmacy
+    with fewer than two distinct days gets a NULL cutoff.
     """
-    days = history.select("pharmacy_code", sheet_date("czDate").alias("czDate"))
-    latest = days.groupBy("pharmacy_code").agg(F.max("czDate").alias("_latest"))
-    earlier = (days.join(latest, "pharmacy_code")
-               .where(F.col("czDate") < F.col("_latest"))
-               .groupBy("pharmacy_code").agg(F.max("czDate").alias("cutoff")))
-    return latest.join(earlier, "pharmacy_code", "left").select("pharmacy_code", "cutoff")
+    latest_first = F.sort_array(F.collect_set(sheet_date("czDate")), asc=False)
+    return history.groupBy("pharmacy_code").agg(F.try_element_at(latest_first, F.lit(2)).alias("cutoff"))
 
 
 def earliest_days(history: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def earliest_days(history: DataFrame) -> DataFrame:
 
 def with_filled_dispense_date(history: DataFrame, out_col: str = "filled_czDate") -> DataFrame:
     """Add the row's own readable ``czDate``, else its pharmacy's earliest one."""
-    return (history.join(earliest_days(history), "pharmacy_code", "left")
+    return (history.join(sized_broadcast(earliest_days(history)), "pharmacy_code", "left")
             .withColumn(out_col, F.coalesce(sheet_date("czDate"), F.col("_first_day")))
             .drop("_first_day"))
 

@@ -14,12 +14,12 @@ of the same prescription there is one schedule row::
 Dispensings with an unreadable date or days are set aside as rejects; they
 produce no rows and anchor nothing.
 
-Physical shape: claim lines are de-duplicated (partial aggregation) and
-segmented with block windows (see :mod:`.segments`); dispensings are
-shuffled once by ``(source_file, claim_line, czDate)`` for the inheritance
-window, then dispensings and drug lines meet in one shuffle join on their
-prescription. The calendar and the drug master are broadcast after a size
-check.
+Physical shape: claim lines are read once and segmented with block windows
+(see :mod:`.segments`); what lies inside a prescription is shuffled once more,
+by claim. There a window hands each dispensing the drug lines of its
+prescription, a second one finds the inherited dates, and exploding the drug
+lines gives the pairs, so the lines are never joined with themselves. The
+calendar and the drug master are broadcast after a size check.
 """
 
 from __future__ import annotations
@@ -53,13 +53,27 @@ def prescription_lines(lines: DataFrame,
     return assigned.where(F.col("c00").isin("CZ", "IY") & F.col("rx_line").isNotNull())
 
 
+def with_drug_lines(rx_lines: DataFrame) -> DataFrame:
+    """Add ``drug_lines``: line number, code text and amount text of the prescription's drugs.
+
+    A prescription has a few drug lines, so the array stays small. Lines are
+    partitioned by claim, which also serves the inheritance window.
+    """
+    drug = F.when(F.col("c00") == "IY", F.struct(
+        F.col("line_no").alias("iy_line"), F.col("c02").alias("code_text"),
+        F.col("c03").alias("amount_text")))
+    prescription = Window.partitionBy("source_file", "claim_line", "rx_line")
+    return (rx_lines.repartition("source_file", "claim_line")
+            .withColumn("drug_lines", F.collect_list(drug).over(prescription)))
+
+
 def dispensings(rx_lines: DataFrame, daily_forms=DAILY_FORMS) -> DataFrame:
     """``CZ`` lines with ``czDate``, ``days``, ``daily`` and a ``reject`` reason (NULL if good)."""
     cz_date = era_to_date("c03")
     days = whole_number("c05")
     return (rx_lines.where(F.col("c00") == "CZ")
             .select("source_file", "line_no", "pharmacy_code", "payer", "claim_line",
-                    "claim_no", "rx_line", "name", "hospital", "form",
+                    "claim_no", "rx_line", "name", "hospital", "form", "drug_lines",
                     F.col("c03").alias("cz_text"), F.col("c05").alias("days_text"),
                     cz_date.alias("czDate"), days.alias("days"),
                     F.coalesce(F.col("form").isin(*daily_forms), F.lit(False)).alias("daily"))
@@ -111,27 +125,23 @@ def inherit_next_date(dated: DataFrame) -> DataFrame:
             .drop("_anchor"))
 
 
-def drug_lines(rx_lines: DataFrame, drugs: DataFrame) -> DataFrame:
-    """``IY`` lines with ``densan_code``, ``amount``, ``medicine`` and ``YJcode``.
+def pair_drug_lines(dispensed: DataFrame) -> DataFrame:
+    """Every dispensing with every drug line of its prescription: adds ``iy_line``,
+    ``densan_code`` and ``amount``, NULL where unreadable."""
+    paired = dispensed.select("*", F.inline("drug_lines")).drop("drug_lines")
+    return (paired.withColumns({"densan_code": whole_number("code_text", "long"),
+                                "amount": plain_number("amount_text")})
+            .drop("code_text", "amount_text"))
 
-    Unknown or unreadable codes keep a NULL name. ``drugs`` is the checked
-    drug dimension (:func:`.dimensions.drug_dimension`), which carries its
-    broadcast mark when its size allows.
-    """
-    iy = rx_lines.where(F.col("c00") == "IY").select(
-        "source_file", "line_no", "rx_line",
-        whole_number("c02", "long").alias("densan_code"),
-        plain_number("c03").alias("amount"))
-    dim = drugs.select("densan_code", F.col("drugname").alias("medicine"), "YJcode")
-    return iy.join(dim, "densan_code", "left")
 
+def with_drug_names(pairs: DataFrame, drugs: DataFrame) -> DataFrame:
+    """Add ``medicine``; an unknown or unreadable code keeps a NULL name.
 
-def pair_dispensings(dispensed: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Every dispensing with every drug line of its prescription (inner equi-join)."""
-    return dispensed.join(
-        drugs.select("source_file", "rx_line", F.col("line_no").alias("iy_line"),
-                     "densan_code", "amount", "medicine"),
-        ["source_file", "rx_line"])
+    ``drugs`` is the checked drug dimension (:func:`.dimensions.drug_dimension`),
+    which carries its broadcast mark when its size allows.
+    """
+    return pairs.join(drugs.select("densan_code", F.col("drugname").alias("medicine")),
+                      "densan_code", "left")
 
 
 def quantity(daily, days, amount):
@@ -164,11 +174,10 @@ class ScheduleParts:
                  lines_per_block: int = DEFAULT_LINES_PER_BLOCK,
                  daily_forms=DAILY_FORMS):
         self.rx_lines = prescription_lines(lines, lines_per_block)
-        self.dispensings = dispensings(self.rx_lines, daily_forms)
+        self.dispensings = dispensings(with_drug_lines(self.rx_lines), daily_forms)
         self.dated = due_dates(self.dispensings, holidays)
         self.next_dates = inherit_next_date(self.dated)
-        self.drug_lines = drug_lines(self.rx_lines, drugs)
-        self.pairs = pair_dispensings(self.next_dates, self.drug_lines)
+        self.pairs = with_drug_names(pair_drug_lines(self.next_dates), drugs)
 
     def rows(self, extra: list[str] | None = None) -> DataFrame:
         return schedule_columns(self.pairs, extra)

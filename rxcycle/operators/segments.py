@@ -12,18 +12,18 @@ shuffle of the claim lines. Inside a block the lines are sorted by number,
 so the copies of a line delivered twice sit next to each other and are
 dropped there (``lag``), without a separate de-duplication shuffle.
 
-What a block needs from the earlier blocks of its file comes from a
-per-block summary:
+Only a file longer than one block needs anything carried from block to
+block. One small job looks for such a file first; the filter on ``line_no`` is
+pushed into the Parquet scan, which skips nearly everything when files are
+short. With none, the lines are read and shuffled once and nothing is joined.
+Otherwise a per-block summary supplies what each block needs:
 
-* a hash aggregate over the scan gives each block's last ``RE`` line and
+* a hash aggregate over the long files gives each block's last ``RE`` line and
   last ``SH`` line (numbers only, so copies do not matter and the map-side
   partial step reduces it to one row per block and task);
 * a window over the blocks of a file carries them forward;
-* the header fields of the few carried lines (at most one ``RE`` and one
-  ``SH`` per block after the first) are fetched by filtering the header
-  lines with a semi-join against the carried table, which is broadcast
-  (at most lines / ``lines_per_block`` rows), so header lines are never
-  shuffled.
+* the header fields of the carried lines (at most one ``RE`` and one ``SH``
+  per block after the first) are joined back by file and line number.
 
 Inside a block the last header is carried as a struct (line number and
 fields): the struct of a header line is never NULL, so the running
@@ -36,7 +36,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.claims import claim_records
+from ..sources.claims import claim_records, strip_replacement
 
 # Lines per window partition. A block is sorted inside one task, so it must
 # fit comfortably in executor memory; ordinary claim files are one block.
@@ -54,46 +54,37 @@ def _block(lines_per_block: int) -> Column:
     return F.floor((F.col("line_no") - 1) / F.lit(lines_per_block)).cast("long")
 
 
-def _carried_headers(lines: DataFrame, fields: list[str], lines_per_block: int,
-                     clean: bool, number_claims: bool) -> DataFrame:
+def _spans_blocks(lines: DataFrame, lines_per_block: int) -> bool:
+    """Whether any file has a line beyond its first block."""
+    return not lines.where(F.col("line_no") > lines_per_block).select("line_no").isEmpty()
+
+
+def _carried_headers(lines: DataFrame, lines_per_block: int) -> DataFrame:
     """Per block after a file's first: the claim and prescription carried into it."""
-    keys = claim_records(lines, ["c00"], distinct=False, clean=False).withColumn(
-        "block", _block(lines_per_block))
-    aggs = [F.max(F.when(_is("RE"), F.col("line_no"))).alias("block_re_line"),
-            F.max(F.when(_is("SH"), F.col("line_no"))).alias("block_sh_line")]
-    if number_claims:
-        aggs.append(F.count_distinct(F.when(_is("RE"), F.col("line_no"))).alias("block_claims"))
-    summary = keys.groupBy("source_file", "block").agg(*aggs)
+    long_files = (lines.where(F.col("line_no") > lines_per_block).select("source_file").distinct())
+    heads = (lines.where(F.col("c00").isin("RE", "SH"))
+             .select("source_file", "line_no", "c00", *HEADER_FIELDS)
+             .join(long_files, "source_file", "left_semi").distinct())
+    blocks = (lines.select("source_file", _block(lines_per_block).alias("block"))
+              .join(long_files, "source_file", "left_semi").distinct())
+    summary = heads.groupBy("source_file", _block(lines_per_block).alias("block")).agg(
+        F.max(F.when(_is("RE"), F.col("line_no"))).alias("block_re_line"),
+        F.max(F.when(_is("SH"), F.col("line_no"))).alias("block_sh_line"),
+        F.count_if(_is("RE")).alias("block_claims"))
     earlier = Window.partitionBy("source_file").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1)
-    carried = summary.select(
+    carried = blocks.join(summary, ["source_file", "block"], "left").select(
         "source_file", "block",
         F.max("block_re_line").over(earlier).alias("carried_re_line"),
         F.max("block_sh_line").over(earlier).alias("carried_sh_line"),
-        (F.coalesce(F.sum("block_claims").over(earlier), F.lit(0)) if number_claims
-         else F.lit(None).cast("long")).alias("claims_before"))
-    carried = carried.where(F.col("block") > 0)
-    heads = (claim_records(lines, ["c00"] + HEADER_FIELDS, distinct=False, clean=clean)
-             .where(F.col("c00").isin("RE", "SH")))
-    # The carried table has at most one row per block after a file's first,
-    # i.e. at most lines / lines_per_block rows, so it is the broadcast side:
-    # the header lines are only filtered against it, never shuffled.
-    wanted = F.broadcast(carried.select("source_file", "carried_re_line", "carried_sh_line"))
-    re_heads = (heads.where(_is("RE"))
-                .join(wanted.select("source_file", F.col("carried_re_line").alias("line_no")),
-                      ["source_file", "line_no"], "left_semi")
-                .select("source_file", F.col("line_no").alias("carried_re_line"),
-                        F.col("c04").alias("carried_name"), F.col("c12").alias("carried_hospital"))
-                .distinct())
-    sh_heads = (heads.where(_is("SH"))
-                .join(wanted.select("source_file", F.col("carried_sh_line").alias("line_no")),
-                      ["source_file", "line_no"], "left_semi")
-                .select("source_file", F.col("line_no").alias("carried_sh_line"),
-                        F.col("c02").alias("carried_form"))
-                .distinct())
-    # Header lines may be delivered twice; their copies are equal, so the
-    # distinct above leaves one row per carried line.
-    return (carried.join(re_heads, ["source_file", "carried_re_line"], "left")
+        F.coalesce(F.sum("block_claims").over(earlier), F.lit(0)).alias("claims_before"))
+    re_heads = heads.where(_is("RE")).select(
+        "source_file", F.col("line_no").alias("carried_re_line"),
+        F.col("c04").alias("carried_name"), F.col("c12").alias("carried_hospital"))
+    sh_heads = heads.where(_is("SH")).select(
+        "source_file", F.col("line_no").alias("carried_sh_line"), F.col("c02").alias("carried_form"))
+    return (carried.where(F.col("block") > 0)
+            .join(re_heads, ["source_file", "carried_re_line"], "left")
             .join(sh_heads, ["source_file", "carried_sh_line"], "left"))
 
 
@@ -114,12 +105,12 @@ def assign_claims(lines: DataFrame, fields: list[str],
       dosage form, NULL when the line is not inside a prescription of its
       claim (before the claim's first ``SH``).
 
-    ``clean=False`` keeps header text exactly as delivered, U+FFFD included.
+    U+FFFD, left by bad bytes, is removed from patient names only; every other
+    field stays as delivered. ``clean=False`` keeps it in names too.
     """
     keep = list(dict.fromkeys(["c00"] + fields + HEADER_FIELDS))
-    records = (claim_records(lines, keep, distinct=False, clean=clean)
+    records = (claim_records(lines, keep, distinct=False, clean=False)
                .withColumn("block", _block(lines_per_block)))
-    carried = _carried_headers(lines, fields, lines_per_block, clean, number_claims)
 
     in_order = Window.partitionBy("source_file", "block").orderBy("line_no")
     once = (records.withColumn("_prev_line", F.lag("line_no").over(in_order))
@@ -132,28 +123,31 @@ def assign_claims(lines: DataFrame, fields: list[str],
     rx_head = F.when(_is("SH"), F.struct(F.col("line_no").alias("line"),
                                           F.col("c02").alias("form")))
     counts = [F.count_if(_is("RE")).over(running).alias("local_claims")] if number_claims else []
-    local = once.select(
+    found = once.select(
         "*",
         F.last(claim_head, ignorenulls=True).over(running).alias("local_re"),
         F.last(rx_head, ignorenulls=True).over(running).alias("local_sh"),
         *counts)
+    claim, rx = F.col("local_re"), F.col("local_sh")
+    claim_no = F.col("local_claims") if number_claims else F.lit(None).cast("long")
+
+    if _spans_blocks(lines, lines_per_block):
+        found = found.join(_carried_headers(lines, lines_per_block), ["source_file", "block"], "left")
+        claim = F.coalesce(claim, F.when(F.col("carried_re_line").isNotNull(), F.struct(
+            F.col("carried_re_line").alias("line"), F.col("carried_name").alias("name"),
+            F.col("carried_hospital").alias("hospital"))))
+        rx = F.coalesce(rx, F.when(F.col("carried_sh_line").isNotNull(), F.struct(
+            F.col("carried_sh_line").alias("line"), F.col("carried_form").alias("form"))))
+        if number_claims:
+            claim_no = claim_no + F.coalesce(F.col("claims_before"), F.lit(0))
 
-    joined = local.join(carried, ["source_file", "block"], "left")
-    carried_claim = F.when(F.col("carried_re_line").isNotNull(), F.struct(
-        F.col("carried_re_line").alias("line"), F.col("carried_name").alias("name"),
-        F.col("carried_hospital").alias("hospital")))
-    carried_rx = F.when(F.col("carried_sh_line").isNotNull(), F.struct(
-        F.col("carried_sh_line").alias("line"), F.col("carried_form").alias("form")))
-    claim = F.coalesce(F.col("local_re"), carried_claim)
-    rx = F.coalesce(F.col("local_sh"), carried_rx)
     inside = claim.isNotNull() & rx.isNotNull() & (rx.getField("line") > claim.getField("line"))
-    claim_no = ((F.coalesce(F.col("claims_before"), F.lit(0)) + F.col("local_claims"))
-                if number_claims else F.lit(None).cast("long"))
+    name = claim.getField("name")
     out_fields = [c for c in dict.fromkeys(["c00"] + fields)]
-    return joined.select(
+    return found.select(
         "source_file", "line_no", *out_fields,
         claim.getField("line").alias("claim_line"),
-        claim.getField("name").alias("name"),
+        (strip_replacement(name) if clean else name).alias("name"),
         claim.getField("hospital").alias("hospital"),
         claim_no.alias("claim_no"),
         F.when(inside, rx.getField("line")).alias("rx_line"),

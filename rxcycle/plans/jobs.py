@@ -23,8 +23,9 @@ from ..operators import history as H
 from ..operators import items as I
 from ..operators import visits as V
 from ..operators.calendar import business_calendar, closed_days, roll_forward
+from ..operators.dimensions import sized_broadcast
 from ..operators.outbound import latest_outbound, with_package_standard
-from ..operators.schedule import DAILY_FORMS, ScheduleParts, quantity
+from ..operators.schedule import ScheduleParts, pair_drug_lines, quantity
 from ..operators.segments import (DEFAULT_LINES_PER_BLOCK, assign_claims, claim_segments,
                                   prescription_segments)
 from ..schemas import HISTORY_COLUMNS, SCHEDULE, STORE_COLUMNS, STORE_KEY
@@ -147,34 +148,21 @@ def inherit_next_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pair_dispensings_drugs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (dispensing line, drug line) pair of the same prescription."""
-    rx = schedule_parts(spark, tables_dir).rx_lines
-    cz = rx.where(F.col("c00") == "CZ").select("source_file", "rx_line",
-                                                F.col("line_no").alias("cz_line"))
-    iy = rx.where(F.col("c00") == "IY").select("source_file", "rx_line",
-                                                F.col("line_no").alias("iy_line"))
-    return cz.join(iy, ["source_file", "rx_line"]).select("source_file", "cz_line", "iy_line")
+    return pair_drug_lines(schedule_parts(spark, tables_dir).dispensings).select(
+        "source_file", F.col("line_no").alias("cz_line"), "iy_line")
 
 
 def total_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantity of each dispensing and drug line pair whose days are a whole number."""
-    rx = schedule_parts(spark, tables_dir).rx_lines
-    cz = (rx.where(F.col("c00") == "CZ")
-          .select("source_file", "rx_line", F.col("line_no").alias("cz_line"), "form",
-                  whole_number("c05").alias("days"),
-                  F.coalesce(F.col("form").isin(*DAILY_FORMS), F.lit(False)).alias("daily"))
-          .where(F.col("days").isNotNull()))
-    iy = rx.where(F.col("c00") == "IY").select("source_file", "rx_line",
-                                                F.col("line_no").alias("iy_line"),
-                                                plain_number("c03").alias("amount"))
-    return (cz.join(iy, ["source_file", "rx_line"])
-            .select("source_file", "cz_line", "iy_line", "form",
-                    quantity(F.col("daily"), F.col("days"), F.col("amount"))
-                    .cast("double").alias("total_amount")))
+    dispensed = schedule_parts(spark, tables_dir).dispensings.where(F.col("days").isNotNull())
+    return pair_drug_lines(dispensed).select(
+        "source_file", F.col("line_no").alias("cz_line"), "iy_line", "form",
+        quantity(F.col("daily"), F.col("days"), F.col("amount")).cast("double").alias("total_amount"))
 
 
 def enrich_drugs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct drug line with its code, amount, drug name and second identifier."""
-    iy = (claim_records(inputs.claim_lines(spark, tables_dir), ["c00", "c02", "c03"])
+    iy = (claim_records(inputs.claim_lines(spark, tables_dir), ["c00", "c02", "c03"], clean=False)
           .where(F.col("c00") == "IY")
           .select("source_file", "line_no", whole_number("c02", "long").alias("densan_code"),
                   plain_number("c03").alias("amount")))
@@ -371,20 +359,22 @@ def project_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_store_attributes(spark: SparkSession, tables_dir: str, czDate: str | None = None,
                             name: str | None = None, hospital: str | None = None,
                             medicine: str | None = None) -> DataFrame:
-    """Store items equal to all four attribute values.
+    """Store items equal to every attribute value given.
 
-    Without values, the item with the smallest key is the probe, as a quick
-    check that a known item is found.
+    Without any value, the item with the smallest key is the probe, as a
+    quick check that a known item is found.
     """
     store = inputs.store_items(spark, tables_dir).select(*STORE_COLUMNS)
-    if None in (czDate, name, hospital, medicine):
+    wanted = {"czDate": czDate, "name": name, "hospital": hospital, "medicine": medicine}
+    if all(value is None for value in wanted.values()):
         probe = store.orderBy(*STORE_KEY).limit(1).collect()
         if not probe:
             return store.limit(0)
-        czDate, name, hospital, medicine = (probe[0][c] for c in
-                                            ("czDate", "name", "hospital", "medicine"))
-    return store.where((F.col("czDate") == czDate) & (F.col("name") == name)
-                       & (F.col("hospital") == hospital) & (F.col("medicine") == medicine))
+        wanted = {c: probe[0][c] for c in wanted}
+    for column, value in wanted.items():
+        if value is not None:
+            store = store.where(F.col(column) == value)
+    return store
 
 
 def lookup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,8 +397,11 @@ DUE_LAST = dt.date(2019, 5, 14)
 def due_list(spark: SparkSession, tables_dir: str, first: dt.date = DUE_FIRST,
              last: dt.date = DUE_LAST) -> DataFrame:
     """Items each pharmacy must prepare for patients due back between ``first`` and ``last``."""
-    store = scan_store(spark, tables_dir)
-    return (store.where(F.col("nextDate").between(F.lit(first), F.lit(last)))
+    # The text sorts like the date, and a filter on the text reaches the scan.
+    window = F.col("nextDate").between(f"{first:%Y/%m/%d}", f"{last:%Y/%m/%d}")
+    store = inputs.store_items(spark, tables_dir).where(window)
+    typed = store.withColumns({c: store_date(c) for c in ("nextDate", "expiry", "czDate")})
+    return (typed.where(F.col("nextDate").isNotNull())
             .select("pharmacy_code", "nextDate", "name", "hospital", "medicine",
                     "total_amount", "expiry", "czDate", "tableKey")
             .orderBy("pharmacy_code", "nextDate", "name"))
@@ -444,8 +437,12 @@ def scan_item_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def _seeded_store(spark: SparkSession, tables_dir: str, root: str | None, job: str) -> ScheduleStore:
+    """The store at ``root``; one that was never written starts from the ``store_items`` table.
+
+    A dropped store stays dropped: reading or loading it fails as not found.
+    """
     store = ScheduleStore(spark, root or run_folder(spark, job))
-    if not store.exists():
+    if store.version() < 0:
         from ..sources.tables import STORE_ITEMS, table_path
         store.adopt(table_path(tables_dir, STORE_ITEMS))
     return store
@@ -462,7 +459,7 @@ def load_history(spark: SparkSession, tables_dir: str, root: str | None = None)
     """Load the sheet history into the store (last write wins) and return the new store.
 
     Rejected history rows are written beside the snapshot (``rejects``); the
-    loaded item count is read from the new snapshot.
+    item count after the load is in the store's commit log (``ScheduleStore.items``).
     """
     store = _seeded_store(spark, tables_dir, root, "load_history")
     keyed = H.keyed_history(inputs.history(spark, tables_dir))
@@ -477,8 +474,11 @@ def truncate_store(spark: SparkSession, tables_dir: str, root: str | None = None
 
 
 def drop_store(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Remove the store; report its name and whether it existed before."""
-    store = _seeded_store(spark, tables_dir, root, "drop_store")
+    """Remove the store; report its name and whether it existed before.
+
+    Without a ``root``, a new store made from the ``store_items`` table is dropped.
+    """
+    store = ScheduleStore(spark, root) if root else _seeded_store(spark, tables_dir, None, "drop_store")
     existed = store.drop()
     return spark.createDataFrame([(store.name, existed)], "table_name string, existed boolean")
 
@@ -517,7 +517,7 @@ def new_rows_by_date(spark: SparkSession, tables_dir: str, exclude: str = EXCLUD
 
 def rows_after_cutoff(spark: SparkSession, tables_dir: str, exclude: str = EXCLUDE) -> DataFrame:
     """Typed schedule rows dispensed after their pharmacy's history cutoff."""
-    cutoffs = H.previous_dispense_dates(inputs.history(spark, tables_dir))
+    cutoffs = sized_broadcast(H.previous_dispense_dates(inputs.history(spark, tables_dir)))
     schedule = H.exclude_hospital(refill_schedule(spark, tables_dir), exclude)
     return (schedule.join(cutoffs, "pharmacy_code")
             .where(F.col("czDate") > F.col("cutoff")).drop("cutoff"))

@@ -18,12 +18,13 @@ import datetime as dt
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from .commitlog import CommitLog
 from .schemas import STORE, STORE_COLUMNS
 
-COMMIT_SCHEMA = "version long, snapshot string, dropped boolean, committed_at string"
+COMMIT_SCHEMA = "version long, snapshot string, dropped boolean, committed_at string, items long"
 
 
 class StoreNotFoundError(LookupError):
@@ -56,10 +57,15 @@ class ScheduleStore:
         head = self._latest()
         return -1 if head is None else head["version"]
 
-    def _commit(self, snapshot: str | None, dropped: bool = False) -> None:
-        record = (self.version() + 1, snapshot, dropped, dt.datetime.now().isoformat())
+    def items(self) -> int | None:
+        """The number of items the newest commit wrote (None for an adopted table)."""
+        head = self._latest()
+        return None if head is None else head["items"]
+
+    def _commit(self, snapshot: str | None, dropped: bool = False, items: int | None = None) -> None:
+        record = (self.version() + 1, snapshot, dropped, dt.datetime.now().isoformat(), items)
         self._log.append(record)
-        self._head = dict(zip(["version", "snapshot", "dropped", "committed_at"], record))
+        self._head = dict(zip(["version", "snapshot", "dropped", "committed_at", "items"], record))
 
     def read(self) -> DataFrame:
         head = self._latest()
@@ -76,12 +82,15 @@ class ScheduleStore:
         """Write ``items`` as a new snapshot, commit it and return it read back."""
         snapshot = posixpath.join(self.root, f"snapshot-{self.version() + 1:06d}-"
                                              f"{uuid.uuid4().hex[:8]}")
-        items.select(*STORE_COLUMNS).write.parquet(snapshot)
-        self._commit(snapshot)
+        written = Observation()
+        (items.select(*STORE_COLUMNS).observe(written, F.count(F.lit(1)).alias("items"))
+         .write.parquet(snapshot))
+        self._commit(snapshot, items=written.get["items"])
         return self.read()
 
     def truncate(self) -> DataFrame:
         """Delete every item and keep the store, with its columns and types."""
+        self.read()  # a store that doesn't exist can't be emptied
         return self.publish(self.spark.createDataFrame([], STORE))
 
     def drop(self) -> bool:

@@ -181,7 +181,7 @@ def test_golden_rows_from_cp932_claim_files(spark, scratch):
     for payer, text in (("tokyo", TOKYO), ("national", NATIONAL)):
         folder = os.path.join(scratch, "raw", payer)
         os.makedirs(folder)
-        paths[payer] = os.path.join(folder, "RECEIPTY.CYO")
+        paths[payer] = os.path.join(folder, "CLAIMS.CYO")
         with open(paths[payer], "wb") as f:
             f.write((text.replace("\n", "\r\n") + "\r\n").encode("cp932"))
     lines = read_claim_files(spark, paths["tokyo"], payer="tokyo", pharmacy_code=PHARMACY) \

@@ -138,3 +138,27 @@ def test_scan_prunes_claim_columns(spark, small):
     plan = plan_text(jobs.refill_schedule(spark, small), "formatted")
     scans = [line for line in plan.split("\n") if line.startswith("ReadSchema")]
     assert scans and all("c06" not in s and "rest" not in s and "loaded_at" not in s for s in scans)
+
+
+def test_claim_lines_are_read_and_segmented_once(spark, small):
+    """One scan and one shuffle by file and block feed dispensings and drug lines."""
+    plan = plan_text(jobs.refill_schedule(spark, small))
+    assert sum("FileScan" in line and "claim_lines" in line for line in plan.split("\n")) == 1
+    assert plan.count("Exchange hashpartitioning(source_file") == 2
+    assert "SortMergeJoin" not in plan
+
+
+def test_history_is_not_shuffled_by_pharmacy(spark, small):
+    """Without automatic broadcasts, only the aggregate of pharmacies is dealt by pharmacy."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (jobs.fill_missing_dates, jobs.to_store_items, jobs.previous_dispense_date):
+            assert "SortMergeJoin" not in plan_text(job(spark, small)), job.__name__
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_due_window_reaches_the_scan(spark, small):
+    plan = plan_text(jobs.due_list(spark, small), "formatted")
+    assert "GreaterThanOrEqual(nextDate,2019/05/01)" in plan

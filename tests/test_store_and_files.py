@@ -38,10 +38,28 @@ def test_store_publish_truncate_drop(spark, scratch):
 def test_jobs_truncate_and_drop(spark, data_root, scratch):
     tables = os.path.join(data_root, "sf0.001")
     assert jobs.truncate_store(spark, tables, root=scratch + "/t").count() == 0
-    out = jobs.drop_store(spark, tables, root=scratch + "/d").collect()
+    out = jobs.drop_store(spark, tables).collect()
     assert [(r["table_name"], r["existed"]) for r in out] == [("schedule_store", True)]
+    assert jobs.drop_store(spark, tables, root=scratch + "/t").first()["existed"] is True
+    assert jobs.drop_store(spark, tables, root=scratch + "/t").first()["existed"] is False
+    for job in (jobs.load_history, jobs.upsert_schedule, jobs.truncate_store):
+        with pytest.raises(StoreNotFoundError):
+            job(spark, tables, root=scratch + "/t")
     with pytest.raises(StoreNotFoundError):
-        ScheduleStore(spark, scratch + "/d").read()
+        ScheduleStore(spark, scratch + "/t").read()
+
+
+def test_load_reports_the_item_count(spark, data_root, scratch):
+    loaded = jobs.load_history(spark, os.path.join(data_root, "sf0.001"), root=scratch + "/s")
+    assert ScheduleStore(spark, scratch + "/s").items() == loaded.count()
+
+
+def test_filter_uses_the_values_given(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    known = jobs.filter_store_attributes(spark, tables).first()
+    found = jobs.filter_store_attributes(spark, tables, name=known["name"], czDate=known["czDate"])
+    assert known in found.collect()
+    assert jobs.filter_store_attributes(spark, tables, czDate="x", name="y", hospital="z").count() == 0
 
 
 def test_typed_csv_round_trip_keeps_quotes_and_japanese(spark, scratch):
