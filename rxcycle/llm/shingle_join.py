@@ -291,16 +291,16 @@ def shingle_components(documents: DataFrame, width: int = 5) -> DataFrame:
                .mapInArrow(arrays, f"node {kind}, members binary").checkpoint())
     stars = tiles.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     tried = _linked(_promising(stars, nodes), members).checkpoint()
-    tiles, forests = tiles.drop("pivot"), 16
-    while True:
-        labels = connected_components(tried.where("linked")).checkpoint()
+    labels = connected_components(tried.where("linked")).checkpoint()
+    tiles, forests, more = tiles.drop("pivot"), 16, True
+    while more:
         candidates = _search_tiles(tiles, nodes, labels, forests).checkpoint()
-        fresh = candidates.join(tried, ["a", "b"], "left_anti").select("a", "b")
-        tested = _linked(fresh, members).checkpoint()
-        count, more = tested.count(), candidates.agg(F.max("more")).first()[0]
-        if not count and not more:
-            break
+        tested = _linked(candidates.join(tried, ["a", "b"], "left_anti").select("a", "b"), members).checkpoint()
         tried, forests = tried.unionByName(tested), forests * 16
+        if not tested.where("linked").isEmpty():
+            labels = connected_components(tried.where("linked")).checkpoint()
+        # Without more candidates, every pair of different components that may link has been tested.
+        more = candidates.agg(F.max("more")).first()[0]
     merged = features.join(
         sets.select("set_a", "set_b", F.col("first.doc_id").alias("node")), ["set_a", "set_b"], "left")
     return merged.join(labels, "node", "left").select(
