@@ -174,10 +174,11 @@ def spanning_pairs(low: np.ndarray, high: np.ndarray, forests: int) -> np.ndarra
 def tile_candidates(cells: pd.DataFrame, forests: int) -> pd.DataFrame:
     """Pairs that may connect the components in each cell, as far as the bitmaps tell.
 
-    ``cells`` has ``cell, node, n, label, bits`` sorted by ``cell`` and ``n``, with bitmaps of
+    ``cells`` has ``key, cell, node, n, label, bits`` sorted by ``cell`` and ``n``, with bitmaps of
     one length. All pairs at one distance in that order are compared at once, for growing
     distances, until the size band ends. Of the pairs that pass, the closest ones that span the
-    components of a cell are returned, ``forests`` times over; ``more`` tells that some are left.
+    components of a cell are returned with its ``key``, ``forests`` times over; ``more`` tells
+    that the cell has others left.
     """
     bits = np.frombuffer(b"".join(cells["bits"]), dtype=np.uint64).reshape(len(cells), -1)
     cell, size, label = (cells[c].to_numpy() for c in ("cell", "n", "label"))
@@ -199,13 +200,15 @@ def tile_candidates(cells: pd.DataFrame, forests: int) -> pd.DataFrame:
     a, b = a[order], b[order]
     group = cells.groupby(["cell", "label"]).ngroup().to_numpy()
     chosen = spanning_pairs(group[a], group[b], forests)
+    more = np.isin(cell[a], cell[a[~chosen]])
+    a, b, more = a[chosen], b[chosen], more[chosen]
     node = cells["node"].to_numpy()
-    return pd.DataFrame({"a": np.maximum(node[a], node[b])[chosen], "b": np.minimum(node[a], node[b])[chosen],
-                         "more": not chosen.all()})
+    return pd.DataFrame({"key": cells["key"].to_numpy()[a], "a": np.maximum(node[a], node[b]),
+                         "b": np.minimum(node[a], node[b]), "more": more})
 
 
 def _search_tiles(tiles: DataFrame, nodes: DataFrame, labels: DataFrame, forests: int) -> DataFrame:
-    """Candidates ``a, b, more`` from all tiles whose members are in several components."""
+    """Candidates ``key, a, b, more`` from all tiles whose members are in several components."""
     rows = (tiles.join(labels, "node", "left")
             .withColumn("label", F.coalesce("component", "node")).drop("component"))
     mixed = (rows.groupBy("key").agg(F.min("label").alias("home"), F.max("label").alias("_last"),
@@ -228,7 +231,7 @@ def _search_tiles(tiles: DataFrame, nodes: DataFrame, labels: DataFrame, forests
         F.array(width))
     placed = (rows.withColumn("place", F.explode(place)).withColumn("width", F.explode(widths).alias("width"))
               .select(F.col("width").cast("int"), F.xxhash64("key", "place").alias("cell"),
-                      "node", "n", "label", "bits"))
+                      "key", "node", "n", "label", "bits"))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -251,8 +254,7 @@ def _search_tiles(tiles: DataFrame, nodes: DataFrame, labels: DataFrame, forests
 
     kind = nodes.schema["node"].dataType.simpleString()
     return (placed.repartition("width", "cell").sortWithinPartitions("width", "cell", "n")
-            .mapInPandas(search, f"a {kind}, b {kind}, more boolean")
-            .groupBy("a", "b").agg(F.max("more").alias("more")))
+            .mapInPandas(search, f"key long, a {kind}, b {kind}, more boolean"))
 
 
 def shingle_components(documents: DataFrame, width: int = 5) -> DataFrame:
@@ -292,15 +294,19 @@ def shingle_components(documents: DataFrame, width: int = 5) -> DataFrame:
     stars = tiles.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     tried = _linked(_promising(stars, nodes), members).checkpoint()
     labels = connected_components(tried.where("linked")).checkpoint()
-    tiles, forests, more = tiles.drop("pivot"), 16, True
-    while more:
+    tiles, forests = tiles.drop("pivot"), 16
+    while True:
         candidates = _search_tiles(tiles, nodes, labels, forests).checkpoint()
-        tested = _linked(candidates.join(tried, ["a", "b"], "left_anti").select("a", "b"), members).checkpoint()
+        fresh = candidates.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+        tested = _linked(fresh, members).checkpoint()
         tried, forests = tried.unionByName(tested), forests * 16
         if not tested.where("linked").isEmpty():
             labels = connected_components(tried.where("linked")).checkpoint()
-        # Without more candidates, every pair of different components that may link has been tested.
-        more = candidates.agg(F.max("more")).first()[0]
+        # In all other tiles, every pair of different components that may link has been tested.
+        unfinished = candidates.where("more").select("key").distinct()
+        if unfinished.isEmpty():
+            break
+        tiles = tiles.join(unfinished, "key", "left_semi")
     merged = features.join(
         sets.select("set_a", "set_b", F.col("first.doc_id").alias("node")), ["set_a", "set_b"], "left")
     return merged.join(labels, "node", "left").select(
