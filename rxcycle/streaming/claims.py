@@ -11,9 +11,11 @@ Exactly once, across stops at any point:
 * Spark's checkpoint tracks which source files each batch holds, and a
   restarted query replays an unfinished batch with the same ``batch_id``;
 * each attempt writes its rows to a fresh folder and then appends one
-  record ``(batch_id, folder)`` to a commit log; readers take, per
-  ``batch_id``, the last committed folder, so a replayed batch replaces its
-  earlier attempt instead of adding to it.
+  record ``(batch_id, attempt)`` to a commit log; readers take, per
+  ``batch_id``, the last committed attempt, so a replayed batch replaces its
+  earlier attempt instead of adding to it;
+* the claim files of every batch are remembered, and a file delivered again
+  in a later batch is skipped.
 """
 
 from __future__ import annotations
@@ -23,8 +25,9 @@ import posixpath
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..commitlog import CommitLog
 from ..operators import history as H
@@ -34,11 +37,15 @@ from ..operators.schedule import ScheduleParts
 from ..schemas import CLAIM_LINES
 from ..sources import tables as T
 
-BATCH_LOG_SCHEMA = "batch_id long, output string, rows long, committed_at string"
+BATCH_LOG_SCHEMA = "batch_id long, attempt string, rows long, committed_at string"
+FILES = StructType([StructField("source_file", StringType())])
 
 
 class BatchTable:
-    """A table appended to once per micro-batch, replay-safe through a commit log."""
+    """A table appended to once per micro-batch, replay-safe through a commit log.
+
+    Every attempt at a batch has a folder of its own; the log names the one that counts.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -46,26 +53,23 @@ class BatchTable:
         self.log = CommitLog(spark, self.root, BATCH_LOG_SCHEMA)
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        folder = posixpath.join(self.root, f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}")
-        rows.write.parquet(folder)
-        written = self.spark.read.parquet(folder).count()
-        self.log.append((batch_id, folder, written, dt.datetime.now().isoformat()))
-
-    def folders(self) -> list[str]:
-        """The last committed folder of every batch (one small row per batch)."""
+        attempt = f"run-{uuid.uuid4().hex}"
+        written = Observation()
+        (rows.observe(written, F.count(F.lit(1)).alias("rows"))
+         .write.parquet(posixpath.join(self.root, "rows", f"batch_id={batch_id}", f"attempt={attempt}")))
+        self.log.append((batch_id, attempt, written.get["rows"], dt.datetime.now().isoformat()))
+
+    def read(self, schema: StructType, before: int | None = None) -> DataFrame:
+        """The rows of all committed batches, or of those with a smaller id than ``before``."""
         log = self.log.records()
         if log is None:
-            return []
-        last = Window.partitionBy("batch_id").orderBy(F.col("committed_at").desc())
-        rows = (log.withColumn("_n", F.row_number().over(last)).where("_n = 1")
-                .select("output").collect())
-        return [r["output"] for r in rows]
-
-    def read(self, schema) -> DataFrame:
-        folders = self.folders()
-        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        if before is not None:
+            log = log.where(F.col("batch_id") < before)
+        last = log.groupBy("batch_id").agg(F.max_by("attempt", "committed_at").alias("attempt"))
+        stored = StructType([*schema.fields, StructField("batch_id", LongType()), StructField("attempt", StringType())])
+        rows = self.spark.read.schema(stored).parquet(posixpath.join(self.root, "rows"))
+        return rows.join(last, ["batch_id", "attempt"], "left_semi").select(*schema.fieldNames())
 
 
 def claim_line_stream(spark: SparkSession, source: str, glob: str | None = None,
@@ -99,14 +103,21 @@ class ScheduleStream:
         self.drugs = drugs
         self.schedule = BatchTable(spark, posixpath.join(self.root, "schedule"))
         self.rejects = BatchTable(spark, posixpath.join(self.root, "rejects"))
+        self.files = BatchTable(spark, posixpath.join(self.root, "files"))
 
     def rows_for(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         parts = ScheduleParts(batch, self.holidays, self.drugs)
         return parts.rows(), parts.rejects()
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows, rejects = self.rows_for(batch)
+        known = self.files.read(FILES, before=batch_id)
+        fresh = batch.join(known, "source_file", "left_anti").select(*batch.columns)
+        rows, rejects = self.rows_for(fresh)
         self.rejects.write(batch_id, rejects)
+        self.emit(rows, batch_id)
+        self.files.write(batch_id, fresh.select("source_file").distinct())
+
+    def emit(self, rows: DataFrame, batch_id: int) -> None:
         self.schedule.write(batch_id, rows)
 
     def run(self, source: str, glob: str | None = None, max_files_per_trigger: int | None = None,
@@ -129,9 +140,7 @@ class NewRowsStream(ScheduleStream):
         self.exclude = exclude
         self.new_rows = BatchTable(spark, posixpath.join(self.root, "new_rows"))
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows, rejects = self.rows_for(batch)
-        self.rejects.write(batch_id, rejects)
+    def emit(self, rows: DataFrame, batch_id: int) -> None:
         new = V.unstored_visits(H.exclude_hospital(rows, self.exclude), self.store)
         self.new_rows.write(batch_id, V.sheet_text(new))
 

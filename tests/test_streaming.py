@@ -77,6 +77,19 @@ def test_new_rows_stream_equals_batch(spark, small, scratch):
     assert job.result().schema == SHEET_TEXT
 
 
+def test_claim_files_delivered_again_change_nothing(spark, small, scratch):
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "stream")
+    land_files(spark, small, landing, groups=2)
+    job = ScheduleStream(spark, root, inputs.holidays(spark, small), inputs.drugs(spark, small))
+    job.run(landing + "/*")
+    before = oracle.normalise(oracle.spark_rows(job.result()))
+    again = spark.read.parquet(os.path.join(landing, "arrival-000"))
+    again.write.parquet(os.path.join(landing, "arrival-again"))
+    job.run(landing + "/*")
+    assert job.schedule.log.records().count() == 2
+    assert oracle.normalise(oracle.spark_rows(job.result())) == before
+
+
 def test_schedule_table_schema(spark, small, scratch):
     job = ScheduleStream(spark, os.path.join(scratch, "s"), inputs.holidays(spark, small),
                          inputs.drugs(spark, small))
