@@ -174,12 +174,15 @@ def spanning_pairs(low: np.ndarray, high: np.ndarray, forests: int) -> np.ndarra
 def tile_candidates(cells: pd.DataFrame, forests: int) -> pd.DataFrame:
     """Pairs that may connect the components in each cell, as far as the bitmaps tell.
 
-    ``cells`` has ``key, cell, node, n, label, bits`` sorted by ``cell`` and ``n``, with bitmaps of
-    one length. All pairs at one distance in that order are compared at once, for growing
-    distances, until the size band ends. Of the pairs that pass, the closest ones that span the
-    components of a cell are returned with its ``key``, ``forests`` times over; ``more`` tells
-    that the cell has others left.
+    ``cells`` has ``key, cell, node, n, label, keys, bits, folded`` sorted by ``cell`` and ``n``,
+    with bitmaps of one length. All pairs at one distance in that order are compared at once, for
+    growing distances, until the size band ends. A pair counts only in the first tile that both
+    sets share, and not where both bitmaps are ``folded``, since their full ones meet elsewhere.
+    Of the pairs that pass, the closest ones that span the components of a cell are returned with
+    its ``key``, ``forests`` times over; ``more`` tells that the cell has others left.
     """
+    keys = np.stack(cells["keys"].to_list())
+    key, folded = cells["key"].to_numpy(), cells["folded"].to_numpy()
     bits = np.frombuffer(b"".join(cells["bits"]), dtype=np.uint64).reshape(len(cells), -1)
     cell, size, label = (cells[c].to_numpy() for c in ("cell", "n", "label"))
     found, at, apart = [], np.arange(len(cells)), 0
@@ -189,12 +192,14 @@ def tile_candidates(cells: pd.DataFrame, forests: int) -> pd.DataFrame:
         other = at + apart
         near = (cell[at] == cell[other]) & (5 * size[at] >= 4 * size[other])
         at, other = at[near], other[near]
-        new = label[at] != label[other]
+        new = (label[at] != label[other]) & ~(folded[at] & folded[other])
         a, b = at[new], other[new]
         differing = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
         good = _may_link(size[a] + size[b], differing)
-        if good.any():
-            found.append(np.stack([a[good], b[good], differing[good]]))
+        a, b, differing = a[good], b[good], differing[good]
+        if len(a):
+            first = keys[a, (keys[a] == keys[b]).argmax(axis=1)] == key[a]
+            found.append(np.stack([a[first], b[first], differing[first]]))
     a, b, differing = np.concatenate([np.zeros((3, 0), np.int64), *found], axis=1)
     order = np.lexsort((b, a, differing / np.maximum(size[a] + size[b], 1)))
     a, b = a[order], b[order]
@@ -203,7 +208,7 @@ def tile_candidates(cells: pd.DataFrame, forests: int) -> pd.DataFrame:
     more = np.isin(cell[a], cell[a[~chosen]])
     a, b, more = a[chosen], b[chosen], more[chosen]
     node = cells["node"].to_numpy()
-    return pd.DataFrame({"key": cells["key"].to_numpy()[a], "a": np.maximum(node[a], node[b]),
+    return pd.DataFrame({"key": key[a], "a": np.maximum(node[a], node[b]),
                          "b": np.minimum(node[a], node[b]), "more": more})
 
 
@@ -214,7 +219,7 @@ def _search_tiles(tiles: DataFrame, nodes: DataFrame, labels: DataFrame, forests
     mixed = (rows.groupBy("key").agg(F.min("label").alias("home"), F.max("label").alias("_last"),
                                      F.count("*").alias("n_rows"))
              .where("home < _last").drop("_last"))
-    rows = rows.select("key", "node", "label").join(mixed, "key").join(nodes.drop("keys"), "node")
+    rows = rows.select("key", "node", "label").join(mixed, "key").join(nodes, "node")
     # A large tile is split into columns of all its members and rows of those outside the home
     # component; every row block meets every column block in a cell of its own.
     blocks = F.ceil(F.col("n_rows") / TILE).cast("int")
@@ -231,7 +236,7 @@ def _search_tiles(tiles: DataFrame, nodes: DataFrame, labels: DataFrame, forests
         F.array(width))
     placed = (rows.withColumn("place", F.explode(place)).withColumn("width", F.explode(widths).alias("width"))
               .select(F.col("width").cast("int"), F.xxhash64("key", "place").alias("cell"),
-                      "key", "node", "n", "label", "bits"))
+                      "key", "node", "n", "label", "keys", "bits"))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -250,7 +255,7 @@ def _search_tiles(tiles: DataFrame, nodes: DataFrame, labels: DataFrame, forests
             folded = [(lambda x: (x[:width // 8] ^ x[width // 8:]).tobytes())(np.frombuffer(b, np.uint64))
                       for b in cells.loc[long, "bits"]]
             cells.loc[long, "bits"] = folded
-            yield tile_candidates(cells, forests)
+            yield tile_candidates(cells.assign(folded=long), forests)
 
     kind = nodes.schema["node"].dataType.simpleString()
     return (placed.repartition("width", "cell").sortWithinPartitions("width", "cell", "n")
