@@ -31,7 +31,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a document of nothing else is dropped."""
-    cut = dedup_lines(docs).where("n_removed = 0 or text <> ''")
+    cut = dedup_lines(docs).where("n_removed = 0 or n_removed < n_lines")
     length = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
     return cut.withColumns(length).select(*docs.columns)
 
