@@ -31,6 +31,7 @@ from ..operators.segments import (DEFAULT_LINES_PER_BLOCK, assign_claims, claim_
 from ..schemas import HISTORY_COLUMNS, SCHEDULE, STORE_COLUMNS, STORE_KEY
 from ..sinks.csv import blank_text, read_csv, read_text_csv, write_csv, write_text_csv
 from ..sources.claims import claim_records
+from ..sources.files import read_any_csv
 from ..store import ScheduleStore
 from ..workspace import checkpoint_root, run_folder
 from . import inputs
@@ -650,7 +651,7 @@ def scan_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -
     out = out_dir or run_folder(spark, "scan_csv")
     (inputs.history(spark, tables_dir).select(*HISTORY_COLUMNS)
      .write.mode("overwrite").option("header", "true").csv(out))
-    return spark.read.option("header", "true").option("inferSchema", "true").csv(out)
+    return read_any_csv(spark, out)
 
 
 # --- workload reports ---------------------------------------------------------------------

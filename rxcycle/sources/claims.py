@@ -12,17 +12,21 @@ loaded_at, line_no, c00 .. c12, rest``):
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ..schemas import CLAIM_TEXT_FIELDS
+from ..sinks.csv import JAPANESE_WINDOWS
+from .files import from_path, number_records, read_records
 
 REPLACEMENT_CHARACTER = "\ufffd"
 
 # Claim records are at most this many fields wide.
 CLAIM_RECORD_WIDTH = 180
 
+# Pharmacy and payer in a claim file's path.
+CLAIM_FOLDERS = r"/(\d{10})/\d{4}-\d{2}/([^/]+)/"
+
 RECORD_COLUMNS = ["source_file", "pharmacy_code", "payer", "line_no", "c00"] + CLAIM_TEXT_FIELDS
 
 
@@ -50,51 +54,25 @@ def claim_records(lines: DataFrame, columns: list[str] | None = None, *,
     return cleaned.distinct() if distinct else cleaned
 
 
-def _raw_schema(width: int) -> StructType:
-    return StructType([StructField(f"f{i:03d}", StringType()) for i in range(width)])
-
-
-def read_claim_files(spark: SparkSession, paths: list[str] | str, *, payer: str,
-                     pharmacy_code: str | None = None, encoding: str = "windows-31j",
+def read_claim_files(spark: SparkSession, paths: list[str] | str, *, payer: str | None = None,
+                     pharmacy_code: str | None = None, encoding: str = JAPANESE_WINDOWS,
                      width: int = CLAIM_RECORD_WIDTH) -> DataFrame:
     """Read raw claim files into the claim-lines layout.
 
-    Fields are declared as text (types are never inferred); short records
-    are padded with NULL. ``windows-31j`` is Java's name for the Japanese
-    Windows code page; undecodable bytes become U+FFFD, which
-    :func:`claim_records` removes.
-
-    Line numbers come from the scan itself: each split of a file is read in
-    order, so a line's number is the count of lines in the file's earlier
-    splits plus its position in its own split. Only a per-split summary is
-    shuffled, never the lines of a whole file into one task.
+    Pharmacy and payer come from the folders ``<pharmacy>/<YYYY-MM>/<payer>/`` above a file where
+    they aren't given, so one call reads the files of many pharmacies. Undecodable bytes become
+    U+FFFD. ``rest`` joins the fields from the 13th to the last filled one with commas; empty
+    fields between them keep their place.
     """
-    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    raw = (spark.read.schema(_raw_schema(width))
-           .option("encoding", encoding).option("header", "false")
-           .option("mode", "PERMISSIVE").option("quote", '"')
-           .csv(paths))
-    located = raw.select(
-        "*",
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("row_id"))
-    splits = (located.groupBy("source_file", "split_start")
-              .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("split_lines")))
-    earlier = Window.partitionBy("source_file").orderBy("split_start").rowsBetween(
-        Window.unboundedPreceding, -1)
-    splits = splits.select(
-        "source_file", "split_start", "first_row_id",
-        F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)).alias("lines_before"))
-    numbered = located.join(splits, ["source_file", "split_start"])
-    rest = F.concat_ws(",", *[F.col(f"f{i:03d}") for i in range(13, width)])
-    return numbered.select(
+    lines = number_records(read_records(spark, paths, width, encoding=encoding))
+    rest = F.rtrim(F.concat_ws(",", *[F.coalesce(F.col(f"f{i:03d}"), F.lit("")) for i in range(13, width)]),
+                   F.lit(","))
+    return lines.select(
         "source_file",
-        (F.lit(pharmacy_code) if pharmacy_code is not None else F.lit(None).cast("string"))
-        .alias("pharmacy_code"),
-        F.lit(payer).alias("payer"),
+        (from_path(CLAIM_FOLDERS, 1) if pharmacy_code is None else F.lit(pharmacy_code)).alias("pharmacy_code"),
+        (from_path(CLAIM_FOLDERS, 2) if payer is None else F.lit(payer)).alias("payer"),
         F.current_timestamp().cast("timestamp_ntz").alias("loaded_at"),
-        (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
+        "line_no",
         F.col("f000").alias("c00"),
         *[F.col(f"f{i:03d}").alias(f"c{i:02d}") for i in range(1, 13)],
-        F.when(rest != "", rest).alias("rest"))
+        F.nullif(rest, F.lit("")).alias("rest"))
