@@ -2,20 +2,26 @@
 
 Outputs that must survive a stop at any point are written to a fresh
 folder first; only then is one record appended to the log naming it.
-Appends are Spark jobs, so a record appears whole or not at all, and
-readers trust only what the log names. Nothing is ever deleted or
-overwritten.
+A record appears whole or not at all, and readers trust only what the log
+names. Nothing is ever deleted or overwritten. Writers that must not commit
+the same thing twice give their record a name, which the log takes once.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+class CommitConflictError(RuntimeError):
+    """Another writer has committed a record of the same name first."""
+
+
 class CommitLog:
     """Records with a fixed DDL schema under ``<root>/_commits``."""
 
@@ -27,7 +33,7 @@ class CommitLog:
     def records(self) -> DataFrame | None:
         """All records, or None when nothing was committed yet."""
         try:
-            return self.spark.read.schema(self.schema).json(self.path)
+            return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").json(self.path)
         except AnalysisException:
             return None
 
@@ -42,3 +48,23 @@ class CommitLog:
     def append(self, *rows: tuple) -> None:
         (self.spark.createDataFrame(list(rows), self.schema).coalesce(1)
          .write.mode("append").json(self.path))
+
+    def append_named(self, name: str, row: tuple) -> None:
+        """Append ``row`` as record ``name``; fails with :class:`CommitConflictError` if it exists.
+
+        The record is written aside and moved into the log by a rename that never replaces.
+        """
+        pending = posixpath.join(posixpath.dirname(self.path), "_pending", uuid.uuid4().hex)
+        self.spark.createDataFrame([row], self.schema).coalesce(1).write.json(pending)
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        conf = self.spark._jsc.hadoopConfiguration()
+        files = hadoop.Path(self.path).getFileSystem(conf)
+        files.mkdirs(hadoop.Path(self.path))
+        source, target = (files.makeQualified(hadoop.Path(p)) for p in (pending, posixpath.join(self.path, name)))
+        never_replace = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+        try:
+            hadoop.FileContext.getFileContext(target.toUri(), conf).rename(source, target, never_replace)
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" in str(error.java_exception):
+                raise CommitConflictError(f"{name} is already committed in {self.path}") from error
+            raise

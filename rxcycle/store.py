@@ -7,6 +7,8 @@ the newest record, so
 * a snapshot is never overwritten while it is read;
 * a write that stops half-way leaves an unreferenced folder and the store
   unchanged, and rerunning the job repeats the change;
+* of two writers that start from the same version, the second to commit fails
+  with :class:`.commitlog.CommitConflictError`; it refreshes and runs again;
 * the first commit may adopt an existing table in place (no copy).
 
 Key uniqueness is kept by the writers (:func:`.operators.items.upsert`).
@@ -64,7 +66,7 @@ class ScheduleStore:
 
     def _commit(self, snapshot: str | None, dropped: bool = False, items: int | None = None) -> None:
         record = (self.version() + 1, snapshot, dropped, dt.datetime.now().isoformat(), items)
-        self._log.append(record)
+        self._log.append_named(f"version-{record[0]:09d}", record)
         self._head = dict(zip(["version", "snapshot", "dropped", "committed_at", "items"], record))
 
     def read(self) -> DataFrame:

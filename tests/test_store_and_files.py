@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from rxcycle.commitlog import CommitConflictError
 from rxcycle.operators.items import from_typed_cells, typed_cells
 from rxcycle.plans import jobs
 from rxcycle.schemas import SCHEDULE, STORE
@@ -35,6 +36,16 @@ def test_store_publish_truncate_drop(spark, scratch):
     assert store.drop() is False
 
 
+def test_second_of_two_writers_fails_and_loses_nothing(spark, scratch):
+    first, second = (ScheduleStore(spark, os.path.join(scratch, "store")) for _ in range(2))
+    first.publish(spark.createDataFrame([ITEM], STORE))
+    with pytest.raises(CommitConflictError):
+        second.publish(spark.createDataFrame([], STORE))
+    second.refresh()
+    assert second.read().count() == 1 and second.version() == 0
+    assert second.truncate().count() == 0 and second.version() == 1
+
+
 def test_jobs_truncate_and_drop(spark, data_root, scratch):
     tables = os.path.join(data_root, "sf0.001")
     assert jobs.truncate_store(spark, tables, root=scratch + "/t").count() == 0
