@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import era_to_date, sheet_or_dash_date, format_sheet_date, store_date
@@ -684,3 +684,56 @@ def late_claim_files(spark: SparkSession, tables_dir: str,
     return (files.select("source_file", "pharmacy_code", "payer", month.alias("service_month"),
                          "loaded_at", late.alias("days_late"), "lines")
             .where(F.col("days_late") > late_after_days))
+
+
+PAYERS = ("tokyo", "national")
+
+
+def missing_claim_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim files that never arrived: their patients are missing from the schedule.
+
+    Every pharmacy owes one file a month to each payer, from its own first service month to the
+    latest one of all pharmacies. The service month is the ``YYYY-MM`` folder of the file's path.
+    """
+    month = F.try_element_at(F.split("source_file", "/"), F.lit(2))
+    files = (inputs.claim_lines(spark, tables_dir).select("pharmacy_code", "payer", month.alias("service_month"))
+             .where(F.col("service_month").rlike(r"^\d{4}-(0[1-9]|1[0-2])$")).distinct())
+    latest = files.agg(F.max("service_month")).first()[0]
+    first_day, last_day = F.to_date(F.min("service_month"), "yyyy-MM"), F.to_date(F.lit(latest), "yyyy-MM")
+    months = files.groupBy("pharmacy_code").agg(
+        F.sequence(first_day, last_day, F.expr("interval 1 month")).alias("months"))
+    owed = (months.select("pharmacy_code", F.explode("months").alias("month"))
+            .select("pharmacy_code", F.date_format("month", "yyyy-MM").alias("service_month"),
+                    F.explode(F.array(*map(F.lit, PAYERS))).alias("payer")))
+    return owed.join(files, owed.columns, "left_anti")
+
+
+def _visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a patient was at a pharmacy, with the earliest due date given there."""
+    named = refill_schedule(spark, tables_dir).where(F.col("name").isNotNull())
+    return named.groupBy("pharmacy_code", "name", "czDate").agg(F.min("nextDate").alias("due"))
+
+
+def patient_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each visit's due date and the day the patient really came back, to judge the schedule."""
+    patient = Window.partitionBy("pharmacy_code", "name").orderBy("czDate")
+    return (_visits(spark, tables_dir).withColumn("returned", F.lead("czDate").over(patient))
+            .withColumn("days_off", F.datediff("returned", "due")))
+
+
+EXPIRY_FIRST, EXPIRY_LAST = dt.date(2020, 12, 1), dt.date(2020, 12, 31)
+
+
+def expiring_items(spark: SparkSession, tables_dir: str, first: dt.date = EXPIRY_FIRST,
+                   last: dt.date = EXPIRY_LAST) -> DataFrame:
+    """Items to be collected by a day from ``first`` to ``last`` whose patient has no later visit."""
+    # The text sorts like the date, and a filter on the text reaches the scan.
+    window = F.col("expiry").between(f"{first:%Y/%m/%d}", f"{last:%Y/%m/%d}")
+    store = inputs.store_items(spark, tables_dir).where(window)
+    items = store.withColumns({c: store_date(c) for c in ("nextDate", "expiry", "czDate")})
+    seen = _visits(spark, tables_dir).groupBy("pharmacy_code", "name").agg(F.max("czDate").alias("last_visit"))
+    later = ((items["pharmacy_code"] == seen["pharmacy_code"]) & (items["name"] == seen["name"])
+             & (seen["last_visit"] > items["czDate"]))
+    return (items.where(F.col("expiry").isNotNull()).join(seen, later, "left_anti")
+            .select("pharmacy_code", "tableKey", "nextDate", "name", "hospital", "medicine",
+                    "total_amount", "expiry", "czDate"))
