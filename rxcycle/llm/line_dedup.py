@@ -1,21 +1,45 @@
 """Remove passages that an earlier document, or an earlier part of the same one, already has.
 
-Texts are read as lines; a long line counts as several, wrapped after every few words, so that a
-repeated paragraph is found however its lines are broken at the end. Every window of three
-consecutive lines is hashed. Where a window occurs more than once in the corpus, its first
-occurrence stays and the lines covered by later ones go.
+Texts are read as lines; a long line counts as several. It is wrapped at places that the words
+around them decide, so that both copies of a passage are wrapped alike wherever they begin in
+their lines. Every window of three consecutive lines is hashed. Where a window occurs more than
+once in the corpus, its first occurrence stays and the lines covered by later ones go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Up to 16 words of one line with the white space after them. Joined, the parts give the text.
-WRAPPED_LINE = r"\s*+(?:\S++[^\S\n]*+){1,16}\s*+"
+#: A line with the white space around it. Joined, the lines give the text, and the words their line.
+LINE = r"\s*+(?:\S++[^\S\n]*+)++\s*+"
+WORD = r"\s*+\S++\s*+"
+#: Lines of more than 16 words are wrapped.
+LONG_LINE = r"^\s*+(?:\S++\s++){16}\S"
+#: A line is wrapped where two words have a smaller hash than the ``REACH`` pairs on either side, and
+#: after every ``WRAP`` words from there. Of 50 shared words, all but about one passage in a thousand
+#: then hold a whole window.
+REACH, WRAP = 4, 12
 WINDOW = 3
 
 
+def wrapped_lines(text: str) -> Column:
+    """The lines of the column ``text``, long ones wrapped; null for a null text."""
+    least = " and ".join(f"pairs[i] < pairs[i {sign} {k}]" for k in range(1, REACH + 1) for sign in "-+")
+    # A transform of a one-element array gives its element a name.
+    wrapped = f"""
+        transform(array(regexp_extract_all(line, r'{WORD}', 0)), words ->
+        transform(array(transform(words, (word, i) -> xxhash64(word, get(words, i + 1)))), pairs ->
+        transform(array(concat(array(-1), filter(sequence({REACH}, size(words) - {REACH + 2}), i -> {least}),
+                               array(size(words) - 1))), ends ->
+        flatten(transform(slice(ends, 2, size(ends) - 1), (end, k) ->
+            transform(sequence(ends[k] + 1, end, {WRAP}), start ->
+                array_join(slice(words, start + 1, least({WRAP}, end + 1 - start)), ''))))
+        )[0])[0])[0]"""
+    return F.expr(f"flatten(transform(regexp_extract_all({text}, r'{LINE}', 0), "
+                  f"line -> if(line rlike r'{LONG_LINE}', {wrapped}, array(line))))")
+
+
 def dedup_lines(documents: DataFrame) -> DataFrame:
     """All rows and columns of ``documents`` with later copies of three-line windows cut out.
 
@@ -30,14 +54,14 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
     # The caller's columns travel as one, so that none can clash with those made here.
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))
     rows = rows.select("row", F.col("row.doc_id").alias("doc"), F.xxhash64("row.text").alias("hash"))
-    lines = F.expr(f"regexp_extract_all(row.text, r'{WRAPPED_LINE}', 0)")
+    lines = wrapped_lines("row.text")
     hashes = F.transform(lines, lambda line: F.xxhash64(F.regexp_replace(line, r"^\s+|\s+$", "")))
-    windows = (rows.where("row.text is not null").select("doc", "hash", hashes.alias("h"))
-               .where(F.size("h") >= WINDOW)
-               .select("doc", "hash", F.posexplode(F.expr(
-                   f"transform(sequence(0, size(h) - {WINDOW}), i -> struct("
-                   "xxhash64(h[i], h[i + 1], h[i + 2]) as a, hash(h[i], h[i + 1], h[i + 2]) as b))"))
-                       .alias("at", "window"))
+    # One expression from text to windows: a filter on the hashes would compute them once more.
+    found = F.transform(F.array(hashes), lambda h: F.transform(
+        F.slice(F.sequence(F.lit(0), F.size(h)), 1, F.greatest(F.size(h) - (WINDOW - 1), F.lit(0))),
+        lambda i: F.struct(F.xxhash64(h[i], h[i + 1], h[i + 2]).alias("a"),
+                           F.hash(h[i], h[i + 1], h[i + 2]).alias("b"))))[0]
+    windows = (rows.where("row.text is not null").select("doc", "hash", F.posexplode(found).alias("at", "window"))
                .select("doc", "hash", "at", "window.a", "window.b"))
     place = F.struct("doc", "hash", "at")
     repeated = (windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n"))

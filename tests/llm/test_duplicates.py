@@ -67,9 +67,24 @@ def test_connected_components_of_a_long_chain(spark):
     assert {tuple(r) for r in found.collect()} == {*((n, 0) for n in order), (100, 100), (101, 100)}
 
 
-def brute_lines(texts: list) -> list[str | None]:
+def brute_wrap(line: str, pair_hash: dict) -> list[str]:
+    words = re.findall(r"\s*\S+\s*", line, re.ASCII)
+    if len(words) <= 16:
+        return [line]
+    pairs = [pair_hash[pair] for pair in zip(words, words[1:])]
+    starts = [0, *(i + 1 for i in range(4, len(pairs) - 4)
+                   if all(pairs[i] < pairs[i + k] for k in range(-4, 5) if k)), len(words)]
+    return ["".join(words[i:min(i + 12, end)]) for start, end in zip(starts, starts[1:])
+            for i in range(start, end, 12)]
+
+
+def brute_lines(spark, texts: list) -> list[str | None]:
     """The same rule in plain Python: later three-line windows lose their lines."""
-    parts = [re.findall(r"\s*(?:\S+[^\S\n]*){1,16}\s*", t or "", re.ASCII) for t in texts]
+    lines = [re.findall(r"\s*(?:\S+[^\S\n]*)+\s*", t or "", re.ASCII) for t in texts]
+    words = [re.findall(r"\s*\S+\s*", line, re.ASCII) for text in lines for line in text]
+    pairs = spark.createDataFrame(sorted({p for w in words for p in zip(w, w[1:])}), "a string, b string")
+    pair_hash = {(r.a, r.b): r.h for r in pairs.selectExpr("a", "b", "xxhash64(a, b) as h").collect()}
+    parts = [[part for line in text for part in brute_wrap(line, pair_hash)] for text in lines]
     seen, out = set(), []
     for text, lines in zip(texts, parts):
         gone = set()
@@ -88,12 +103,22 @@ def test_lines_equal_brute_force(spark):
              f"{prose(2, 5)}\n{paragraph}\nend", f"{paragraph}\n{prose(3, 40)}", passage,
              "a\nb", "a\nb", f"{passage}\nbetween\n{passage}", "  lead\n x \n\n y\n z"]
     rows = dedup_lines(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [r.text for r in rows] == brute_lines(texts)
+    assert [r.text for r in rows] == brute_lines(spark, texts)
     assert [r.n_removed > 0 for r in rows] == [r.text != t for r, t in zip(rows, texts)]
     assert all(tuple(r[c] for c in EXTRA) == EXTRA for r in rows)
     assert dedup_lines(documents(spark, [])).count() == 0
 
 
+def test_passages_in_mid_line_are_found_at_any_offset(spark):
+    passage = prose(70, 54)
+    texts = [f"{prose(100 + i, 20 + i)} {passage} {prose(200 + i, 30)}" for i in range(17)]
+    rows = dedup_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert rows[0].text == texts[0]
+    for i, row in enumerate(rows[1:], 1):
+        assert row.text.startswith(prose(100 + i, 20 + i)) and row.text.endswith(prose(200 + i, 30))
+        assert len(texts[i]) - len(row.text) > len(passage) / 2
+
+
 def test_benchmark_passages_are_found_in_any_order(spark):
     item, other = prose(50, 40), prose(51, 30)
     words = item.split()
