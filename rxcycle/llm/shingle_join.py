@@ -281,8 +281,8 @@ def shingle_components(documents: DataFrame, width: int = 5) -> DataFrame:
     nodes = sets.where("first is not null").select(
         F.col("first.doc_id").alias("node"), F.col("first.n_shingles").alias("n"), "first.keys", "first.bits")
     nodes = nodes.checkpoint()
-    # Below five shingles only equal sets reach the threshold.
-    keyed = nodes.where("n > 4").select("node", F.explode("keys").alias("key"))
+    # Below four shingles only equal sets reach the threshold; four of five are just enough.
+    keyed = nodes.where("n > 3").select("node", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("_n"), F.min("node").alias("pivot")).where("_n > 1")
     tiles = keyed.join(shared.drop("_n"), "key").checkpoint()
 

@@ -43,6 +43,9 @@ def test_components_equal_brute_force(spark, monkeypatch, tile):
     monkeypatch.setattr(shingle_join, "TILE", tile)
     rng = random.Random(5)
     texts = [*ODD, "Word", "a b c", "A  B\nC", "one two three four five", "one two three four five six"]
+    for words in range(5, 12):
+        text = prose(40 + words, words)
+        texts += [text, f"{text} after", f"before {text}"]
     for base in range(6):
         text = prose(base, 60 + 90 * base)
         # From clearly similar, over pairs on the very edge, to different.
