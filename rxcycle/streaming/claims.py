@@ -83,6 +83,14 @@ def claim_line_stream(spark: SparkSession, source: str, glob: str | None = None,
     return reader.parquet(source)
 
 
+def claim_table_source(tables_dir: str) -> str:
+    """The ``claim_lines`` table as a stream's path, be it one file or a folder of part files.
+
+    A stream's path must be a folder or a pattern; the brackets make the table's path a pattern.
+    """
+    return posixpath.join(tables_dir, f"{T.CLAIM_LINES}.parque[t]")
+
+
 def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
          available_now: bool) -> None:
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -155,14 +163,15 @@ def refill_schedule_stream(spark: SparkSession, tables_dir: str, root: str | Non
     """Run the schedule stream over all claim files available now; return the schedule table.
 
     ``source`` is the landing folder of claim-line Parquet files; by default
-    the ``claim_lines`` table of ``tables_dir`` is read as the stream.
+    the ``claim_lines`` table of ``tables_dir`` is read as the stream, in one
+    batch, since its part files may split a claim file.
     """
     from ..workspace import run_folder
     root = root or run_folder(spark, "refill_schedule_stream")
     job = ScheduleStream(spark, root, T.read_table(spark, tables_dir, T.HOLIDAYS),
                          drug_dimension(T.read_table(spark, tables_dir, T.DRUG_MASTER)))
     if source is None:
-        source, glob = tables_dir, f"{T.CLAIM_LINES}.parquet"
+        source, max_files_per_trigger = claim_table_source(tables_dir), None
     job.run(source, glob, max_files_per_trigger)
     return job.result()
 
@@ -178,6 +187,6 @@ def new_rows_stream(spark: SparkSession, tables_dir: str, root: str | None = Non
                         drug_dimension(T.read_table(spark, tables_dir, T.DRUG_MASTER)),
                         T.read_table(spark, tables_dir, T.STORE_ITEMS), exclude)
     if source is None:
-        source, glob = tables_dir, f"{T.CLAIM_LINES}.parquet"
+        source, max_files_per_trigger = claim_table_source(tables_dir), None
     job.run(source, glob, max_files_per_trigger)
     return job.result()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import oracle
 from rxcycle.plans import inputs, jobs
 from rxcycle.schemas import SCHEDULE, SHEET_TEXT
-from rxcycle.streaming.claims import NewRowsStream, ScheduleStream
+from rxcycle.streaming.claims import NewRowsStream, ScheduleStream, new_rows_stream, refill_schedule_stream
 
 
 class Stop(RuntimeError):
@@ -90,6 +90,20 @@ def test_claim_files_delivered_again_change_nothing(spark, small, scratch):
     assert oracle.normalise(oracle.spark_rows(job.result())) == before
 
 
+@pytest.mark.parametrize("stream, batch", [(refill_schedule_stream, jobs.refill_schedule),
+                                           (new_rows_stream, jobs.new_rows_by_visit)])
+def test_streams_read_a_table_of_several_part_files(spark, small, scratch, stream, batch):
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(tables)
+    for name in ("drug_master", "holidays", "store_items"):
+        os.symlink(os.path.join(small, f"{name}.parquet"), os.path.join(tables, f"{name}.parquet"))
+    lines = spark.read.parquet(os.path.join(small, "claim_lines.parquet"))
+    lines.repartition(3).write.parquet(os.path.join(tables, "claim_lines.parquet"))
+    got = stream(spark, tables, root=os.path.join(scratch, "stream"), max_files_per_trigger=1)
+    want = oracle.normalise(oracle.spark_rows(batch(spark, small)))
+    assert want and oracle.normalise(oracle.spark_rows(got)) == want
+
+
 def test_schedule_table_schema(spark, small, scratch):
     job = ScheduleStream(spark, os.path.join(scratch, "s"), inputs.holidays(spark, small),
                          inputs.drugs(spark, small))
