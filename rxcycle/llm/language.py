@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rxcycle.llm.hashing import small_batches
 from rxcycle.llm.letters import LetterWords
-from rxcycle.llm.samples import bounded_sample
+from rxcycle.llm.samples import even_sample
 
 #: Lengths of the character n-grams tried for an unseen word, after the word itself (length 0).
 GRAMS = (5, 4, 3, 2, 1)
@@ -86,12 +86,13 @@ def fit_language_model(documents: DataFrame, max_documents: int = 8000,
                        max_entries: int = 400_000) -> LanguageModel:
     """Count words and n-grams per language in rows with ``text`` and ``lang``.
 
-    The model is fitted on at most about ``max_documents`` rows, chosen by a hash of ``doc_id``,
-    and keeps the ``max_entries`` most frequent words and n-grams, so that it fits in every task
-    whatever the size of the table. Rows with null text or null language teach nothing.
+    The model is fitted on at most about ``max_documents`` rows, chosen by a hash of ``doc_id``
+    evenly from all languages, and keeps the ``max_entries`` words and n-grams with the largest
+    share of any language, so that it fits in every task whatever the size of the table and rare
+    languages are learned too. Rows with null text or null language teach nothing.
     """
     taught = documents.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    sample = bounded_sample(taught, "doc_id", max_documents).select("text", "lang")
+    sample = even_sample(taught, "doc_id", "lang", max_documents).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -110,10 +111,11 @@ def fit_language_model(documents: DataFrame, max_documents: int = 8000,
 
     counts = (sample.mapInArrow(count, "lang string, size int, key long, n long")
               .groupBy("size", "key", "lang").agg(F.sum("n").alias("n")))
-    entries = (counts.groupBy("size", "key")
-               .agg(F.sum("n").alias("total"),
+    sizes = counts.groupBy("lang").agg(F.sum("n").alias("n_lang"))
+    entries = (counts.join(F.broadcast(sizes), "lang").groupBy("size", "key")
+               .agg(F.sum("n").alias("total"), F.max(F.col("n") / F.col("n_lang")).alias("share"),
                     F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
-               .where("total > 1").orderBy(F.desc("total"), "key").limit(max_entries))
+               .where("total > 1").orderBy(F.desc("share"), "key").limit(max_entries))
     table = (entries.select("size", "key", F.explode("by_lang").alias("lang", "n"))
              .toPandas())
     languages = sorted(table["lang"].unique())

@@ -18,3 +18,21 @@ def bounded_sample(rows: DataFrame, key: str, bound: int) -> DataFrame:
         return rows
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30))
                       < int((1 << 30) * bound / count))
+
+
+def even_sample(rows: DataFrame, key: str, group: str, bound: int) -> DataFrame:
+    """About ``bound`` rows chosen by a hash of ``key``, as evenly from all groups as they allow.
+
+    Small groups are taken whole; the others share what is left. ``group`` must not be null.
+    """
+    counts = sorted((r["count"], r[group]) for r in rows.groupBy(group).count().collect())
+    if sum(count for count, _ in counts) <= bound:
+        return rows
+    left, shares = bound, []
+    for i, (count, name) in enumerate(counts):
+        taken = min(count, left / (len(counts) - i))
+        left -= taken
+        shares.append((name, int((1 << 30) * taken / count)))
+    shares = rows.sparkSession.createDataFrame(shares, f"{group} string, _share long")
+    return (rows.join(F.broadcast(shares), group)
+            .where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) < F.col("_share")).drop("_share"))

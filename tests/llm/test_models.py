@@ -34,6 +34,17 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in identify_language(docs, untaught).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_a_bounded_sample(spark):
+    rng = random.Random(2)
+    langs = ["cc" if i % 300 == 299 else "aa" if i % 2 else "bb" for i in range(900)]
+    docs = documents(spark, [sentence(lang, rng) for lang in langs], langs)
+    model = fit_language_model(docs, max_documents=30, max_entries=300)
+    assert model.languages == ["aa", "bb", "cc"] and len(model.keys) <= 300
+    unseen = documents(spark, [sentence(lang, rng) for lang in SYLLABLES for _ in range(20)])
+    rows = identify_language(unseen, model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in rows] == [lang for lang in SYLLABLES for _ in range(20)]
+
+
 def test_toxic_texts_are_told_from_clean_ones(spark):
     """The insults are made up for the test."""
     rng = random.Random(2)
