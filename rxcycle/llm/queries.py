@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxcycle.llm.byte_pairs import decode_ids, encode_texts
 from rxcycle.llm.decontamination import find_contamination
 from rxcycle.llm.language import fit_language_model, identify_language
 from rxcycle.llm.line_dedup import dedup_lines
@@ -16,6 +17,7 @@ from rxcycle.llm.shingle_join import shingle_components
 from rxcycle.llm.token_counts import token_counts
 from rxcycle.llm.token_matrix import token_matrix
 from rxcycle.llm.toxicity import fit_toxicity_model, score_toxicity
+from rxcycle.llm.whitening import whiten
 from rxcycle.sources.tables import read_table
 
 
@@ -75,3 +77,17 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packed token-id matrices of all documents, one row per sequence of 2048 ids."""
     return token_matrix(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four whitened coordinates of every vector."""
+    return whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text decoded from them."""
+    encoded = decode_ids(encode_texts(read_table(spark, tables_dir, "documents")))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
