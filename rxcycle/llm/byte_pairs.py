@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import os
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
@@ -24,12 +25,13 @@ from tokenizers import pre_tokenizers
 
 from rxcycle.llm.hashing import SpanHasher, mix, small_batches
 from rxcycle.llm.token_counts import byte_symbols
-from rxcycle.llm.tokens import SPLIT, default_vocabulary
 
+#: How byte-level vocabularies of this family split text before merging.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters whose tokens a task remembers before it starts afresh.
-KNOWN_CHARACTERS = 30_000_000
+KNOWN_CHARACTERS = 4_000_000
 #: Words of more bytes are merged with a queue.
-LONG_WORD = 500
+LONG_WORD = 60
 NEVER = 1 << 40
 
 
@@ -37,6 +39,11 @@ NEVER = 1 << 40
 CUT = re.compile(r" (?=\S)")
 
 
+def default_vocabulary() -> str:
+    """``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 class BytePairCodec:
     """Encoder and decoder for a byte-level vocabulary file."""
 
@@ -48,7 +55,7 @@ class BytePairCodec:
         symbols = byte_symbols()
         byte_of = {shown: b for b, shown in symbols.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.single = [vocab[symbols[b]] for b in range(256)]
+        self.single = np.array([vocab[symbols[b]] for b in range(256)], dtype=np.int64)
         self.bytes_of = {i: bytes(byte_of[c] for c in t) for t, i in vocab.items() if t not in self.special}
         self.bytes_of |= {i: text.encode() for text, i in self.special.items()}
 
@@ -56,7 +63,7 @@ class BytePairCodec:
         self.left, self.right = np.zeros((2, max(self.bytes_of) + 1), dtype=np.int64)
         self.made = np.full(len(self.left), -1, dtype=np.int64)
         self.ranks: dict[tuple[int, int], int] = {}
-        self.merged = []
+        merged = []
         for rank, (a, b) in enumerate(pairs):
             whole, parts = vocab[a + b], (vocab[a], vocab[b])
             if self.made[whole] >= 0 or max(self.made[p] for p in parts) >= rank:
@@ -64,10 +71,12 @@ class BytePairCodec:
             self.made[whole] = rank
             self.left[whole], self.right[whole] = parts
             self.ranks[parts] = rank
-            self.merged.append(whole)
+            merged.append(whole)
+        self.merged = np.array(merged, dtype=np.int64)
         keys = np.array([a << 32 | b for a, b in self.ranks], dtype=np.int64)
         self._order = np.argsort(keys)
         self._keys = keys[self._order]
+        self._sizes = np.array([len(self.bytes_of.get(i, b"")) for i in range(len(self.left))])
         self._index_prefixes()
         self._pattern = regex.compile(SPLIT)
         self._special_pattern = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))))
@@ -81,7 +90,7 @@ class BytePairCodec:
         """The hash of every beginning of a token, with the token where it is a whole one."""
         made = np.flatnonzero(self.made >= 0)
         # A token that its own bytes don't give can never come out of the merges.
-        sound = {*self.single}
+        sound = {*self.single.tolist()}
         whole = self.compatible(self.left[made], self.right[made], below=True)
         for token, good in sorted(zip(made.tolist(), whole.tolist()), key=lambda t: self.made[t[0]]):
             if good and self.left[token] in sound and self.right[token] in sound:
@@ -145,25 +154,40 @@ class BytePairCodec:
             at = at[at + size <= ends[at]]
         return best
 
-    def merge(self, word: bytes) -> tuple[int, ...]:
-        """The tokens of a word by applying the merge rules one by one, the lowest rank first."""
-        if len(word) > LONG_WORD:
-            return self._merge_long(word)
-        rank_of, symbols = self.ranks.get, [self.single[b] for b in word]
-        ranks = [rank_of(pair, NEVER) for pair in zip(symbols, symbols[1:])]
-        while ranks and (rank := min(ranks)) != NEVER:
-            i = ranks.index(rank)
-            symbols[i:i + 2] = [self.merged[rank]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank_of((symbols[i - 1], symbols[i]), NEVER)
-            if i < len(ranks):
-                ranks[i] = rank_of((symbols[i], symbols[i + 1]), NEVER)
-        return tuple(symbols)
+    def merge(self, words: list[bytes]) -> list[tuple[int, ...]]:
+        """The tokens of words by applying the merge rules, the lowest rank of each word at a time."""
+        out: list[tuple[int, ...]] = [self._merge_long(w) if len(w) > LONG_WORD else () for w in words]
+        owner = np.repeat(np.arange(len(words)), [len(w) if len(w) <= LONG_WORD else 0 for w in words])
+        symbols = self.single[np.frombuffer(b"".join(w for w in words if len(w) <= LONG_WORD), dtype=np.uint8)]
+        done = []
+        while len(symbols):
+            inside = owner[1:] == owner[:-1]
+            ranks = np.full(len(symbols), NEVER)
+            ranks[:-1][inside] = self._rank(symbols[:-1][inside], symbols[1:][inside])
+            firsts = np.flatnonzero(np.concatenate(([True], ~inside)))
+            lowest = np.repeat(np.minimum.reduceat(ranks, firsts), np.diff(np.append(firsts, len(symbols))))
+            going = lowest < NEVER
+            done.append((owner[~going], symbols[~going]))
+            hit = np.flatnonzero((ranks == lowest) & going)
+            # In a run like "aaaa" every second pair merges, from the left.
+            order = np.arange(len(hit))
+            run = np.maximum.accumulate(np.where(np.diff(hit, prepend=-2) > 1, order, 0))
+            hit = hit[(order - run) % 2 == 0]
+            symbols[hit] = self.merged[ranks[hit]]
+            going[hit + 1] = False
+            symbols, owner = symbols[going], owner[going]
+        if done:
+            owner, symbols = map(np.concatenate, zip(*done))
+            order = np.argsort(owner, kind="stable")
+            firsts = np.flatnonzero(np.diff(owner[order], prepend=-1))
+            tokens, bounds = symbols[order].tolist(), [*firsts.tolist(), len(order)]
+            for word, start, end in zip(owner[order][firsts].tolist(), bounds, bounds[1:]):
+                out[word] = tuple(tokens[start:end])
+        return out
 
     def _merge_long(self, word: bytes) -> tuple[int, ...]:
-        """The same with a queue of pairs, so that the time hardly grows faster than the word."""
-        symbols: list[int | None] = [self.single[b] for b in word]
+        """The same for one word with a queue of pairs; the time hardly grows faster than the word."""
+        symbols: list[int | None] = self.single[np.frombuffer(word, dtype=np.uint8)].tolist()
         size = len(symbols)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
         queue = [(self.ranks[pair], i) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in self.ranks]
@@ -173,7 +197,7 @@ class BytePairCodec:
             j = after[i]
             if j == size or self.ranks.get((symbols[i], symbols[j])) != rank:
                 continue
-            symbols[i], symbols[j] = self.merged[rank], None
+            symbols[i], symbols[j] = int(self.merged[rank]), None
             after[i] = after[j]
             if after[i] < size:
                 before[after[i]] = i
@@ -184,24 +208,24 @@ class BytePairCodec:
 
     def encode_words(self, words: list[bytes]) -> list[tuple[int, ...]]:
         """The tokens of every word; none is empty."""
-        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        data, ends = b"".join(words), np.cumsum(sizes)
-        best = self.longest_tokens(data, np.repeat(ends, sizes)).tolist()
-        tokens, counts, at = [], [], 0
+        ends = np.cumsum([len(word) for word in words])
+        best = self.longest_tokens(b"".join(words), np.repeat(ends, np.diff(ends, prepend=0)))
+        steps, places, bounds, at = self._sizes[best].tolist(), [], [0], 0
         for end in ends.tolist():
-            first = len(tokens)
             while at < end:
-                tokens.append(best[at])
-                at += len(self.bytes_of[best[at]])
-            counts.append(len(tokens) - first)
-        flat, owner = np.array(tokens, dtype=np.int64), np.repeat(np.arange(len(words)), counts)
+                places.append(at)
+                at += steps[at]
+            bounds.append(len(places))
+        tokens, owner = best[places], np.repeat(np.arange(len(words)), np.diff(bounds))
         inside = np.flatnonzero(owner[1:] == owner[:-1])
-        pairs, which = np.unique(flat[inside] << 32 | flat[inside + 1], return_inverse=True)
+        pairs, which = np.unique(tokens[inside] << 32 | tokens[inside + 1], return_inverse=True)
         good = self.compatible(pairs >> 32, pairs & 0xFFFFFFFF)
-        failed = set(owner[inside[~good[which]]].tolist())
-        bounds = np.concatenate(([0], np.cumsum(counts))).tolist()
-        return [self.merge(word) if i in failed else tuple(tokens[bounds[i]:bounds[i + 1]])
-                for i, word in enumerate(words)]
+        guess = tokens.tolist()
+        out = [tuple(guess[a:b]) for a, b in zip(bounds, bounds[1:])]
+        failed = np.unique(owner[inside[~good[which]]]).tolist()
+        for word, exact in zip(failed, self.merge([words[i] for i in failed])):
+            out[word] = exact
+        return out
 
     def _split_plain(self, text: str) -> list[str]:
         # Libraries disagree on characters that Python's Unicode tables don't know.

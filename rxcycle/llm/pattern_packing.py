@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxcycle.llm.byte_pairs import default_vocabulary
 from rxcycle.llm.capacity import CapacityTree
 from rxcycle.llm.hashing import small_batches
-from rxcycle.llm.tokens import default_vocabulary, document_ids, load_encoding, piece_bounds
+from rxcycle.llm.tokens import document_ids, piece_bounds
 from rxcycle.workspace import checkpoint_root
 
 #: Pieces of one length are ranked in this many independent parts.
@@ -145,11 +146,10 @@ def token_pieces(documents: DataFrame, capacity: int, vocabulary: str | None) ->
     path = vocabulary or default_vocabulary()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(path)
         for batch in small_batches(batches):
             rows = []
             for at, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.array(document_ids(text, encoding), dtype="<u4")
+                ids = np.array(document_ids(text, path), dtype="<u4")
                 rows += [(at, k, start, size, zlib.crc32(ids[start:start + size].tobytes()))
                          for k, (start, size) in enumerate(piece_bounds(len(ids), capacity))]
             columns = np.array(rows, dtype=np.int64).T

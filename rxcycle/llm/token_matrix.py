@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from rxcycle.llm.byte_pairs import default_vocabulary
 from rxcycle.llm.capacity import CapacityTree
 from rxcycle.llm.hashing import small_batches
-from rxcycle.llm.tokens import default_vocabulary, document_ids, load_encoding, piece_bounds
+from rxcycle.llm.tokens import document_ids, load_encoding, piece_bounds
 
 
 def best_fit_sequences(sizes: list[int], capacity: int) -> list[list[int]]:
@@ -83,14 +84,13 @@ def token_matrix(documents: DataFrame, capacity: int = 2048, vocabulary: str | N
     id_type: list[pa.DataType] = [pa.int64()]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(path)
-        if encoding.max_token_value > 0xFFFF:
+        if load_encoding(path).max_token_value > 0xFFFF:
             raise ValueError("the vocabulary has ids that need more than 16 bits")
         pieces, held, first = [], 0, TaskContext.get().partitionId() << 40
         for batch in small_batches(batches):
             id_type[0] = batch.column("doc_id").type
             for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array(document_ids(text, encoding), dtype="<u2")
+                ids = np.array(document_ids(text, path), dtype="<u2")
                 pieces += [(name, start, ids[start:start + size])
                            for start, size in piece_bounds(len(ids), capacity)]
                 held += len(ids)

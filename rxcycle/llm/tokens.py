@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import tiktoken
 
+from rxcycle.llm.byte_pairs import SPLIT, load_codec
 from rxcycle.llm.token_counts import byte_symbols
 
-#: How byte-level vocabularies of this family split text before merging.
-SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Ends every document.
 END = 0
+#: The fast encoder fails on runs of a million white-space characters.
+LONG_SPACE = re.compile(r"\s{100000}")
 
 
 @lru_cache(maxsize=2)
@@ -29,14 +31,12 @@ def load_encoding(path: str) -> tiktoken.Encoding:
                              special_tokens=special)
 
 
-def default_vocabulary() -> str:
-    """``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
-def document_ids(text: str | None, encoding: tiktoken.Encoding) -> list[int]:
+def document_ids(text: str | None, vocabulary: str) -> list[int]:
     """The ids of a whole text and the end id; null counts as empty."""
-    return [*encoding.encode(text or "", allowed_special="all"), END]
+    text = text or ""
+    if len(text) >= 100_000 and LONG_SPACE.search(text):
+        return [*load_codec(vocabulary).encode([text])[0], END]
+    return [*load_encoding(vocabulary).encode(text, allowed_special="all"), END]
 
 
 def piece_bounds(length: int, capacity: int) -> list[tuple[int, int]]:

@@ -9,8 +9,7 @@ from helpers import ODD, documents, prose
 from tokenizers import Tokenizer
 
 from rxcycle.llm import byte_pairs
-from rxcycle.llm.byte_pairs import decode_ids, encode_texts, load_codec
-from rxcycle.llm.tokens import default_vocabulary
+from rxcycle.llm.byte_pairs import decode_ids, default_vocabulary, encode_texts, load_codec
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +45,8 @@ def test_neighbours_are_compatible_where_merging_leaves_them(library):
     short = [i for i, token in codec.bytes_of.items() if len(token) < 4 and token.isalpha() and token.isascii()]
     left, right = ([rng.choice(short) for _ in range(3000)] for _ in range(2))
     good = codec.compatible(*(byte_pairs.np.array(x) for x in (left, right)))
-    merged = [codec.merge(codec.bytes_of[a] + codec.bytes_of[b]) == (a, b) for a, b in zip(left, right)]
+    exact = codec.merge([codec.bytes_of[a] + codec.bytes_of[b] for a, b in zip(left, right)])
+    merged = [tokens == pair for tokens, pair in zip(exact, zip(left, right))]
     assert good.tolist() == merged and any(merged) and not all(merged)
 
 

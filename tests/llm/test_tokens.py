@@ -93,3 +93,13 @@ def test_token_matrix_round_trip(spark):
     for doc, text in enumerate(TEXTS):
         joined = [i for start in sorted(found[doc]) for i in found[doc][start]]
         assert joined == [*encode("byte_bpe_50k.json", text), 0]
+
+
+def test_long_white_space_is_packed(spark):
+    texts = [" " * 2_000_000 + "end", "start" + "\n" * 2_000_000]
+    want = [np.array([*encode("byte_bpe_50k.json", t), 0], dtype="<u4") for t in texts]
+    pieces = pack_documents(documents(spark, texts)).collect()
+    assert all(p.ids_crc32 == zlib.crc32(want[p.doc_id][p.start:p.start + p.length].tobytes()) for p in pieces)
+    assert sum(p.length for p in pieces) == sum(map(len, want))
+    rows = token_matrix(documents(spark, texts)).select("cu_seqlens").collect()
+    assert sum(r.cu_seqlens[-1] for r in rows) == sum(map(len, want))
