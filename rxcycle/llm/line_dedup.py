@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxcycle.workspace import run_folder
+
+#: White space as ``\\s`` has it.
+SPACE = " \t\n\x0b\f\r"
 #: A line with the white space around it. Joined, the lines give the text, and the words their line.
 LINE = r"\s*+(?:\S++[^\S\n]*+)++\s*+"
 WORD = r"\s*+\S++\s*+"
@@ -48,36 +52,45 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
     letter case does. Null, empty and blank texts and texts of fewer than three lines stay as
     they are. Rows equal in ``doc_id`` and text count as one document and are cut alike. A text
     made up of later copies alone becomes empty. Columns named ``n_lines`` or ``n_removed`` are
-    replaced.
+    replaced. The hashes of all lines are kept in the shared checkpoint folder.
     """
     kept = [c for c in documents.columns if c.lower() not in ("n_lines", "n_removed")]
     # The caller's columns travel as one, so that none can clash with those made here.
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))
     rows = rows.select("row", F.col("row.doc_id").alias("doc"), F.xxhash64("row.text").alias("hash"))
-    lines = wrapped_lines("row.text")
-    hashes = F.transform(lines, lambda line: F.xxhash64(F.regexp_replace(line, r"^\s+|\s+$", "")))
-    # One expression from text to windows: a filter on the hashes would compute them once more.
-    found = F.transform(F.array(hashes), lambda h: F.transform(
-        F.slice(F.sequence(F.lit(0), F.size(h)), 1, F.greatest(F.size(h) - (WINDOW - 1), F.lit(0))),
-        lambda i: F.struct(F.xxhash64(h[i], h[i + 1], h[i + 2]).alias("a"),
-                           F.hash(h[i], h[i + 1], h[i + 2]).alias("b"))))[0]
-    windows = (rows.where("row.text is not null").select("doc", "hash", F.posexplode(found).alias("at", "window"))
-               .select("doc", "hash", "at", "window.a", "window.b"))
+    # Texts are split once; from here on, hashes stand for their lines.
+    folder = run_folder(documents.sparkSession, "line-hashes")
+    (rows.where("row.text is not null")
+     .select("doc", "hash", F.transform(wrapped_lines("row.text"), lambda line: F.xxhash64(F.btrim(line, F.lit(SPACE))))
+             .alias("lines")).write.parquet(folder))
+    lines = documents.sparkSession.read.parquet(folder)
+
+    # Each line beside the next ones; the last lines of a text begin no window.
+    following = F.arrays_zip(*[F.expr(f"slice(lines, {i + 1}, size(lines))").alias(f"line{i}") for i in range(WINDOW)])
+    three = [f"window.line{i}" for i in range(WINDOW)]
+    windows = (lines.select("doc", "hash", F.posexplode(following).alias("at", "window"))
+               .where(F.col(three[-1]).isNotNull())
+               .select("doc", "hash", "at", F.xxhash64(*three).alias("a"), F.hash(*three).alias("b")))
+    # Places are moved only for windows whose first hash occurs again.
+    again = windows.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").select("a")
     place = F.struct("doc", "hash", "at")
-    repeated = (windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                .where("n > 1").drop("n"))
-    later = windows.join(repeated, ["a", "b"]).where(~place.eqNullSafe(F.col("first")))
-    covered = (later.groupBy("doc", "hash").agg(F.collect_set("at").alias("starts"))
-               .select(F.col("doc").alias("cut_doc"), F.col("hash").alias("cut_hash"), F.expr(
-                   f"array_distinct(flatten(transform(starts, s -> sequence(s, s + {WINDOW - 1}))))")
-                   .alias("covered")))
-    joined = rows.join(covered, F.col("doc").eqNullSafe(F.col("cut_doc"))
-                       & (F.col("hash") == F.col("cut_hash")), "left")
-    left = F.expr("array_join(transform(array_sort(array_except("
-                  "sequence(0, size(lines) - 1), covered)), i -> lines[i]), '')")
-    cut = joined.withColumn("lines", F.coalesce(lines, F.array().cast("array<string>")))
+    found = windows.join(again, "a")
+    first = found.groupBy("a", "b").agg(F.min(place).alias("first"))
+    later = found.join(first, ["a", "b"]).where(~place.eqNullSafe(F.col("first")))
+
+    # One row per text: how many lines it has, and where later windows start.
+    sizes = lines.select("doc", "hash", F.size("lines").alias("n_lines"), F.lit(None).cast("int").alias("at"))
+    cuts = (sizes.unionByName(later.select("doc", "hash", F.lit(None).cast("int").alias("n_lines"), "at"))
+            .groupBy(F.col("doc").alias("cut_doc"), F.col("hash").alias("cut_hash"))
+            .agg(F.max("n_lines").alias("n_lines"), F.collect_set("at").alias("starts")))
+    cuts = cuts.withColumn("covered", F.expr(
+        f"array_distinct(flatten(transform(starts, s -> sequence(s, s + {WINDOW - 1}))))")).drop("starts")
+    cut = rows.join(cuts, F.col("doc").eqNullSafe(F.col("cut_doc")) & (F.col("hash") == F.col("cut_hash")), "left")
+    left = F.transform(F.array(wrapped_lines("row.text")), lambda parts: F.array_join(F.transform(
+        F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("covered"))),
+        lambda i: parts[i]), ""))[0]
     return cut.select(
-        *[F.when(F.col("covered").isNull(), F.col("row.text")).otherwise(left).alias(c)
+        *[F.when(F.size("covered") > 0, left).otherwise(F.col("row.text")).alias(c)
           if c.lower() == "text" else F.col(f"row.`{c}`") for c in kept],
-        F.size("lines").alias("n_lines"),
+        F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("covered"), F.lit(0)).alias("n_removed"))
