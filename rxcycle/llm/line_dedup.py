@@ -58,23 +58,26 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
     # The caller's columns travel as one, so that none can clash with those made here.
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))
     rows = rows.select("row", F.col("row.doc_id").alias("doc"), F.xxhash64("row.text").alias("hash"))
-    # Texts are split once; from here on, hashes stand for their lines.
-    folder = run_folder(documents.sparkSession, "line-hashes")
+    # Texts are split once; from here on, hashes stand for their lines and a short number for the text.
+    spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "line-hashes")
     (rows.where("row.text is not null")
-     .select("doc", "hash", F.transform(wrapped_lines("row.text"), lambda line: F.xxhash64(F.btrim(line, F.lit(SPACE))))
-             .alias("lines")).write.parquet(folder))
-    lines = documents.sparkSession.read.parquet(folder)
+     .select(F.monotonically_increasing_id().alias("id"), "doc", "hash", F.transform(
+         wrapped_lines("row.text"), lambda line: F.xxhash64(F.btrim(line, F.lit(SPACE)))).alias("lines"))
+     .write.parquet(f"{folder}/lines"))
+    lines = spark.read.parquet(f"{folder}/lines")
 
     # Each line beside the next ones; the last lines of a text begin no window.
     following = F.arrays_zip(*[F.expr(f"slice(lines, {i + 1}, size(lines))").alias(f"line{i}") for i in range(WINDOW)])
     three = [f"window.line{i}" for i in range(WINDOW)]
-    windows = (lines.select("doc", "hash", F.posexplode(following).alias("at", "window"))
+    windows = (lines.select("id", F.posexplode(following).alias("at", "window"))
                .where(F.col(three[-1]).isNotNull())
-               .select("doc", "hash", "at", F.xxhash64(*three).alias("a"), F.hash(*three).alias("b")))
+               .select("id", "at", F.xxhash64(*three).alias("a"), F.hash(*three).alias("b")))
     # Places are moved only for windows whose first hash occurs again.
     again = windows.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").select("a")
+    (windows.join(again, "a").join(lines.select("id", "doc", "hash"), "id").drop("id")
+     .write.parquet(f"{folder}/repeated"))
+    found = spark.read.parquet(f"{folder}/repeated")
     place = F.struct("doc", "hash", "at")
-    found = windows.join(again, "a")
     first = found.groupBy("a", "b").agg(F.min(place).alias("first"))
     later = found.join(first, ["a", "b"]).where(~place.eqNullSafe(F.col("first")))
 
