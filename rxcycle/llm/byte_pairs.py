@@ -28,8 +28,8 @@ from rxcycle.llm.token_counts import byte_symbols
 
 #: How byte-level vocabularies of this family split text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Characters whose tokens a task remembers before it starts afresh.
-KNOWN_CHARACTERS = 4_000_000
+#: Characters whose tokens a task remembers; beyond, it forgets what hasn't come again since the last time.
+KNOWN_CHARACTERS = 2_500_000
 #: Words of more bytes are merged with a queue.
 LONG_WORD = 60
 NEVER = 1 << 40
@@ -84,6 +84,7 @@ class BytePairCodec:
         self._forget()
 
     def _forget(self) -> None:
+        self._before: dict[str, tuple[int, ...]] = {}
         self._known, self._held = {"": ()} | {text: (i,) for text, i in self.special.items()}, 0
 
     def _index_prefixes(self) -> None:
@@ -227,12 +228,6 @@ class BytePairCodec:
             out[word] = exact
         return out
 
-    def _split_plain(self, text: str) -> list[str]:
-        # Libraries disagree on characters that Python's Unicode tables don't know.
-        if not text.isascii() and any(unicodedata.category(c) == "Cn" for c in text):
-            return [text[a:b] for _, (a, b) in self._library_split.pre_tokenize_str(text)]
-        return self._pattern.findall(text)
-
     def chunks(self, text: str) -> list[str]:
         """Parts of a text that can be encoded apart: special strings, and what lies between spaces."""
         parts, at = [], 0
@@ -247,20 +242,32 @@ class BytePairCodec:
 
     def _learn(self, chunks: list[str]) -> None:
         """Remember the tokens of new chunks; each of their words is encoded once."""
-        split = [self._split_plain(chunk) for chunk in chunks]
+        split = list(map(self._pattern.findall, chunks))
+        # Libraries disagree on characters that Python's Unicode tables don't know.
+        if unsure := {c for c in set("".join(chunks)) if unicodedata.category(c) == "Cn"}:
+            for i, chunk in enumerate(chunks):
+                if not unsure.isdisjoint(chunk):
+                    split[i] = [chunk[a:b] for _, (a, b) in self._library_split.pre_tokenize_str(chunk)]
         words = list(set(chain.from_iterable(split)))
         if words:
             tokens = dict(zip(words, self.encode_words([word.encode() for word in words])))
-            self._known.update((chunk, tuple(chain.from_iterable(map(tokens.__getitem__, words))))
+            self._known.update((chunk, tokens[words[0]] if len(words) == 1 else
+                                tuple(chain.from_iterable(map(tokens.__getitem__, words))))
                                for chunk, words in zip(chunks, split))
             self._held += sum(map(len, chunks))
 
     def encode(self, texts: Iterable[str | None]) -> list[list[int]]:
         """The ids of every text; null counts as empty."""
         if self._held > KNOWN_CHARACTERS:
+            before = self._known
             self._forget()
+            self._before = before
         texts = [self.chunks(text or "") for text in texts]
-        self._learn(list(set(chain.from_iterable(texts)) - self._known.keys()))
+        new = set(chain.from_iterable(texts)) - self._known.keys()
+        again = new & self._before.keys()
+        self._known.update((chunk, self._before[chunk]) for chunk in again)
+        self._held += sum(map(len, again))
+        self._learn(list(new - again))
         return [list(chain.from_iterable(map(self._known.__getitem__, chunks))) for chunks in texts]
 
     def decode(self, ids: Iterable[int]) -> str:
