@@ -9,6 +9,7 @@ the same thing twice give their record a name, which the log takes once.
 
 from __future__ import annotations
 
+import json
 import posixpath
 import uuid
 
@@ -49,21 +50,34 @@ class CommitLog:
         (self.spark.createDataFrame(list(rows), self.schema).coalesce(1)
          .write.mode("append").json(self.path))
 
-    def append_named(self, name: str, row: tuple) -> None:
-        """Append ``row`` as record ``name``; fails with :class:`CommitConflictError` if it exists.
+    def _files(self, path: str):
+        """A path's file system and the path as Hadoop has it."""
+        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return files, files.makeQualified(hadoop_path)
 
-        The record is written aside and moved into the log by a rename that never replaces.
+    def folder_names(self, path: str) -> list[str]:
+        """The names of everything directly inside a folder."""
+        files, folder = self._files(path)
+        return [status.getPath().getName() for status in files.listStatus(folder)]
+
+    def append_named(self, name: str, record: dict) -> None:
+        """Append ``record`` under ``name``; fails with :class:`CommitConflictError` if that exists.
+
+        The record is written aside and moved into the log by a rename that never replaces. No Spark
+        job runs.
         """
-        pending = posixpath.join(posixpath.dirname(self.path), "_pending", uuid.uuid4().hex)
-        self.spark.createDataFrame([row], self.schema).coalesce(1).write.json(pending)
+        files, source = self._files(posixpath.join(posixpath.dirname(self.path), "_pending", uuid.uuid4().hex))
+        _, target = self._files(posixpath.join(self.path, name))
+        out = files.create(source, False)
+        out.write(bytearray(json.dumps(record).encode()))
+        out.close()
+        files.mkdirs(target.getParent())
         hadoop = self.spark._jvm.org.apache.hadoop.fs
-        conf = self.spark._jsc.hadoopConfiguration()
-        files = hadoop.Path(self.path).getFileSystem(conf)
-        files.mkdirs(hadoop.Path(self.path))
-        source, target = (files.makeQualified(hadoop.Path(p)) for p in (pending, posixpath.join(self.path, name)))
         never_replace = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
         try:
-            hadoop.FileContext.getFileContext(target.toUri(), conf).rename(source, target, never_replace)
+            hadoop.FileContext.getFileContext(target.toUri(), self.spark._jsc.hadoopConfiguration()).rename(
+                source, target, never_replace)
         except Py4JJavaError as error:
             if "FileAlreadyExistsException" in str(error.java_exception):
                 raise CommitConflictError(f"{name} is already committed in {self.path}") from error

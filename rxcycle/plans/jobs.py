@@ -32,6 +32,7 @@ from ..schemas import HISTORY_COLUMNS, SCHEDULE, STORE_COLUMNS, STORE_KEY
 from ..sinks.csv import blank_text, read_csv, read_text_csv, write_csv, write_text_csv
 from ..sources.claims import claim_records
 from ..sources.files import read_any_csv
+from ..sources.tables import STORE_ITEMS, table_path
 from ..store import ScheduleStore
 from ..workspace import checkpoint_root, run_folder
 from . import inputs
@@ -442,31 +443,33 @@ def _seeded_store(spark: SparkSession, tables_dir: str, root: str | None, job: s
 
     A dropped store stays dropped: reading or loading it fails as not found.
     """
-    store = ScheduleStore(spark, root or run_folder(spark, job))
-    if store.version() < 0:
-        from ..sources.tables import STORE_ITEMS, table_path
-        store.adopt(table_path(tables_dir, STORE_ITEMS))
-    return store
+    return ScheduleStore(spark, root or run_folder(spark, job), start=table_path(tables_dir, STORE_ITEMS))
+
+
+def _merge(store: ScheduleStore, load: DataFrame, order_cols: list[str]) -> DataFrame:
+    """Merge items into the store, rewriting only the months they belong to."""
+    months = store.months(load)
+    return store.publish(I.upsert(store.read(months), load, order_cols), months) if months else store.read()
 
 
 def upsert_schedule(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Merge the exported items into the store, last write per key winning; new snapshot."""
+    """Merge the exported items into the store, last write per key winning; other months stay as they are."""
     store = _seeded_store(spark, tables_dir, root, "upsert_schedule")
     load = I.exported_store_items(inputs.item_exports(spark, tables_dir))
-    return store.publish(I.upsert(store.read(), load, ["export_file", "line_no"]))
+    return _merge(store, load, ["export_file", "line_no"])
 
 
 def load_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Load the sheet history into the store (last write wins) and return the new store.
 
-    Rejected history rows are written beside the snapshot (``rejects``); the
-    item count after the load is in the store's commit log (``ScheduleStore.items``).
+    Only the months that the history has rows for are written. Rejected history rows are kept
+    beside them (``rejects``); ``ScheduleStore.items`` counts the items after the load.
     """
     store = _seeded_store(spark, tables_dir, root, "load_history")
     keyed = H.keyed_history(inputs.history(spark, tables_dir))
     H.history_rejects(keyed).write.mode("overwrite").parquet(
         posixpath.join(store.root, f"rejects-{store.version() + 1:06d}"))
-    return store.publish(I.upsert(store.read(), H.history_items(keyed), ["row_no"]))
+    return _merge(store, H.history_items(keyed), ["row_no"])
 
 
 def truncate_store(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxcycle.commitlog import CommitConflictError
 from rxcycle.operators.items import from_typed_cells, typed_cells
@@ -46,6 +47,45 @@ def test_second_of_two_writers_fails_and_loses_nothing(spark, scratch):
     assert second.truncate().count() == 0 and second.version() == 1
 
 
+def month_items(spark, *items):
+    """Made-up store items: dispensing day, patient and due day."""
+    return spark.createDataFrame([(f"{day}{name}", due, "p1", name, "H", "M", Decimal("1.00"), due, day)
+                                  for day, name, due in items], STORE)
+
+
+def test_a_load_rewrites_only_its_months(spark, scratch):
+    start = os.path.join(scratch, "table")
+    month_items(spark, ("2019/04/15", "A", "1"), ("2019/05/02", "B", "1"), ("2019/06/09", "C", "1")).write.parquet(start)
+    store = ScheduleStore(spark, os.path.join(scratch, "store"), start=start)
+    load = month_items(spark, ("2019/05/02", "B", "1"), ("2019/05/02", "B", "2"), ("no day", "D", "3"))
+    jobs._merge(store, load.withColumn("row_no", F.monotonically_increasing_id()), ["row_no"])
+    before = store.folders()
+    assert set(before) == {None, "2019-05", "other"}
+    late = month_items(spark, ("2019/04/15", "E", "4"), ("2019/06/09", "C", "5"))
+    jobs._merge(store, late.withColumn("row_no", F.lit(1)), ["row_no"])
+    # The starting table is gone with its last month; the other folders are the same ones.
+    after = ScheduleStore(spark, os.path.join(scratch, "store")).folders()
+    assert set(after) == {"2019-04", "2019-05", "2019-06", "other"}
+    assert after["2019-05"] == before["2019-05"] and after["other"] == before["other"]
+    found = sorted((r["name"], r["nextDate"]) for r in store.read().collect())
+    assert found == [("A", "1"), ("B", "1"), ("B", "2"), ("C", "1"), ("C", "5"), ("D", "3"), ("E", "4")]
+    assert sorted(r["name"] for r in store.read(["2019-04"]).collect()) == ["A", "E"]
+
+
+def test_a_stop_before_the_commit_changes_nothing(spark, scratch, monkeypatch):
+    root = os.path.join(scratch, "store")
+    store = ScheduleStore(spark, root)
+    store.publish(month_items(spark, ("2019/04/15", "A", "1")))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(store, "_commit", stop)
+    with pytest.raises(KeyboardInterrupt):
+        store.publish(month_items(spark, ("2019/04/15", "B", "1")), ["2019-04"])
+    assert [r["name"] for r in ScheduleStore(spark, root).read().collect()] == ["A"]
+
+
 def test_jobs_truncate_and_drop(spark, data_root, scratch):
     tables = os.path.join(data_root, "sf0.001")
     assert jobs.truncate_store(spark, tables, root=scratch + "/t").count() == 0
