@@ -118,8 +118,10 @@ class ScheduleStore:
         With ``months`` given, ``items`` must hold items of these months only.
         """
         folder = posixpath.join(self.root, f"items-{self._version + 1:06d}-{uuid.uuid4().hex[:8]}")
-        # Rows of a month come together, but a large month is still written by several tasks.
-        (items.select(*STORE_COLUMNS, item_month().alias("month")).hint("rebalance", "month")
+        # Rows of a month come together in few files, but as many tasks write as a shuffle has.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        part = F.pmod(F.xxhash64("pharmacy_code", "tableKey"), F.lit(max(1, tasks // max(1, len(months or [])))))
+        (items.select(*STORE_COLUMNS, item_month().alias("month")).repartition("month", part)
          .write.partitionBy("month").parquet(folder))
         written = {name.split("=")[1]: posixpath.join(folder, name)
                    for name in self._log.folder_names(folder) if name.startswith("month=")}
