@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import era_to_date, sheet_or_dash_date, format_sheet_date, store_date
+from ..functions.names import plain_name
 from ..functions.numbers import amount_decimal, amount_text, plain_number, whole_number
 from ..operators import history as H
 from ..operators import items as I
@@ -740,3 +741,39 @@ def expiring_items(spark: SparkSession, tables_dir: str, first: dt.date = EXPIRY
     return (items.where(F.col("expiry").isNotNull()).join(seen, later, "left_anti")
             .select("pharmacy_code", "tableKey", "nextDate", "name", "hospital", "medicine",
                     "total_amount", "expiry", "czDate"))
+
+
+# --- checks of the store and of names ---------------------------------------------------------
+
+def audit_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every store item against the schedule that the claims give today.
+
+    ``status`` is ``current`` if a schedule row of the item's key has its due date, ``moved`` if such
+    rows all have others, and ``unclaimed`` without any; ``due`` is the earliest date they have.
+    """
+    key = H.table_key(*[F.col(c) for c in ("czDate", "name", "hospital", "medicine", "total_amount")])
+    dates = (refill_schedule(spark, tables_dir).select("pharmacy_code", key.alias("tableKey"), "nextDate")
+             .where(F.col("tableKey").isNotNull()).groupBy("pharmacy_code", "tableKey")
+             .agg(F.min("nextDate").alias("due"), F.collect_set("nextDate").alias("dates")))
+    store = inputs.store_items(spark, tables_dir).select("pharmacy_code", "tableKey", "nextDate")
+    status = (F.when(F.col("dates").isNull(), "unclaimed")
+              .when(F.array_contains("dates", store_date("nextDate")), "current").otherwise("moved"))
+    return (store.join(dates, ["pharmacy_code", "tableKey"], "left")
+            .select("pharmacy_code", "tableKey", "nextDate", status.alias("status"), "due"))
+
+
+def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names at one pharmacy that differ only in width or white space, with their visits and items.
+
+    Such a patient's stored visits aren't recognised and come back as new rows.
+    """
+    visits = (refill_schedule(spark, tables_dir).groupBy("pharmacy_code", "name")
+              .agg(F.count_distinct("czDate").alias("visits"), F.lit(0).cast("long").alias("items")))
+    items = (inputs.store_items(spark, tables_dir).groupBy("pharmacy_code", "name")
+             .agg(F.lit(0).cast("long").alias("visits"), F.count("*").alias("items")))
+    names = (visits.unionByName(items).where(F.col("name").isNotNull()).groupBy("pharmacy_code", "name")
+             .agg(F.sum("visits").alias("visits"), F.sum("items").alias("items")))
+    spellings = F.count("*").over(Window.partitionBy("pharmacy_code", "patient"))
+    return (names.withColumn("patient", plain_name("name")).where(F.col("patient") != "")
+            .withColumn("spellings", spellings).where(F.col("spellings") > 1)
+            .select("pharmacy_code", "patient", "name", "visits", "items"))

@@ -26,6 +26,8 @@ CLAIM_RECORD_WIDTH = 180
 
 # Pharmacy and payer in a claim file's path.
 CLAIM_FOLDERS = r"/(\d{10})/\d{4}-\d{2}/([^/]+)/"
+# A claim file's path below the folder it was delivered to.
+DELIVERED_PATH = r"/(\d{10}/\d{4}-\d{2}/[^/]+/.*)$"
 
 RECORD_COLUMNS = ["source_file", "pharmacy_code", "payer", "line_no", "c00"] + CLAIM_TEXT_FIELDS
 
@@ -60,7 +62,8 @@ def read_claim_files(spark: SparkSession, paths: list[str] | str, *, payer: str
     """Read raw claim files into the claim-lines layout.
 
     Pharmacy and payer come from the folders ``<pharmacy>/<YYYY-MM>/<payer>/`` above a file where
-    they aren't given, so one call reads the files of many pharmacies. Undecodable bytes become
+    they aren't given, so one call reads the files of many pharmacies; ``source_file`` is the path from
+    the pharmacy's folder on, or the whole path outside such folders. Undecodable bytes become
     U+FFFD. ``rest`` joins the fields from the 13th to the last filled one with commas; empty
     fields between them keep their place.
     """
@@ -68,7 +71,7 @@ def read_claim_files(spark: SparkSession, paths: list[str] | str, *, payer: str
     rest = F.rtrim(F.concat_ws(",", *[F.coalesce(F.col(f"f{i:03d}"), F.lit("")) for i in range(13, width)]),
                    F.lit(","))
     return lines.select(
-        "source_file",
+        F.coalesce(from_path(DELIVERED_PATH), "source_file").alias("source_file"),
         (from_path(CLAIM_FOLDERS, 1) if pharmacy_code is None else F.lit(pharmacy_code)).alias("pharmacy_code"),
         (from_path(CLAIM_FOLDERS, 2) if payer is None else F.lit(payer)).alias("payer"),
         F.current_timestamp().cast("timestamp_ntz").alias("loaded_at"),
