@@ -21,6 +21,8 @@ from rxcycle.llm.hashing import SpanHasher, small_batches, spans, words_of
 
 #: Benchmark text shipped to the tasks at once; a larger benchmark is matched block by block.
 BLOCK_BYTES = 16_000_000
+#: Pairs of equal seeds that are listed at once. A text with more of them repeats its words a lot.
+MANY_PAIRS = 500_000
 
 
 def greedy_tiles(matches: list[tuple[int, int, int]], shortest: int) -> list[tuple[int, int, int]]:
@@ -47,19 +49,58 @@ def greedy_tiles(matches: list[tuple[int, int, int]], shortest: int) -> list[tup
     return tiles
 
 
+def longest_first_tiles(item: np.ndarray, document: np.ndarray, shortest: int) -> list[int]:
+    """The lengths of the tiles that :func:`greedy_tiles` marks, found without listing all passages.
+
+    Takes the hashes of all words. Each tile is the longest free span that both sides have, by binary
+    search over its length; of several, the first in the item and then in the document. Time and
+    memory don't depend on how often words are repeated.
+    """
+    hashers, tiles = (SpanHasher(item), SpanHasher(document)), []
+    free = [np.ones(len(side), dtype=bool) for side in (item, document)]
+    longest = min(len(item), len(document))
+
+    def common(size: int) -> tuple[int, int] | None:
+        sides = []
+        for span_hash, open_words in zip(hashers, free):
+            taken = np.concatenate(([0], np.cumsum(~open_words)))
+            starts = np.flatnonzero(taken[size:] == taken[:-size])
+            sides.append((starts, span_hash(starts, starts + size)))
+        (i, item_hashes), (j, hashes) = sides
+        known = np.unique(item_hashes)
+        if not len(known) or not len(hashes):
+            return None
+        met = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+        if not met.any():
+            return None
+        first = np.flatnonzero(np.isin(item_hashes, hashes[met]))[0]
+        return int(i[first]), int(j[np.flatnonzero(hashes == item_hashes[first])[0]])
+
+    while longest >= shortest and common(shortest):
+        low, high = shortest, longest
+        while low < high:
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if common(middle) else (low, middle - 1)
+        for open_words, at in zip(free, common(low)):
+            open_words[at:at + low] = False
+        tiles.append(low)
+        longest = low
+    return tiles
+
+
 class SeedIndex:
     """All word windows of a block of benchmark items, sorted by hash."""
 
     def __init__(self, texts: pa.Array, seed: int) -> None:
-        words, offsets = words_of(texts)
-        self.seed, self.sizes = seed, np.diff(offsets)
-        starts, ends, per_item = spans(offsets, seed)
+        self.words, self.offsets = words_of(texts)
+        self.seed, self.sizes = seed, np.diff(self.offsets)
+        starts, ends, per_item = spans(self.offsets, seed)
         item = np.repeat(np.arange(len(texts)), np.diff(per_item))
         whole = ends - starts == seed
-        hashes = SpanHasher(words)(starts, ends)[whole]
+        hashes = SpanHasher(self.words)(starts, ends)[whole]
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.item = hashes[order], item[whole][order]
-        self.at = (starts - offsets[item])[whole][order]
+        self.at = (starts - self.offsets[item])[whole][order]
 
     def covered(self, texts: pa.Array, least: float) -> np.ndarray:
         """Rows of text number, item number, covered words, tiles and longest tile.
@@ -72,28 +113,47 @@ class SeedIndex:
         low = np.searchsorted(self.hashes, hashes)
         hit = np.flatnonzero((low < len(self.hashes)) & (ends - starts == self.seed))
         hit = hit[self.hashes[low[hit]] == hashes[hit]]
-        low = low[hit]
-        counts = np.searchsorted(self.hashes, hashes[hit], side="right") - low
+        low, high = low[hit], np.searchsorted(self.hashes, hashes[hit], side="right")
+        text = np.searchsorted(per_text, hit, side="right") - 1
+        place = starts[hit] - offsets[text]
+        pairs = np.bincount(text, high - low, minlength=len(texts)).astype(np.int64)
+
+        found = []
+        for t in np.flatnonzero(pairs > MANY_PAIRS):
+            seeds = np.unique(low[text == t])
+            ranges = zip(seeds, np.searchsorted(self.hashes, self.hashes[seeds], side="right"))
+            for item in np.unique(np.concatenate([self.item[a:b] for a, b in ranges])):
+                sizes = longest_first_tiles(self.words[self.offsets[item]:self.offsets[item + 1]],
+                                            words[offsets[t]:offsets[t + 1]], self.seed)
+                found.append((int(t), int(item), sizes))
+        # The other texts are taken together as long as their pairs of seeds stay few.
+        pairs[pairs > MANY_PAIRS] = -1
+        group = np.where(pairs < 0, -1, np.cumsum(np.maximum(pairs, 0)) // max(MANY_PAIRS, 1))[text]
+        for number in np.unique(group[group >= 0]):
+            these = group == number
+            found += self._tiles(text[these], place[these], low[these], high[these])
+        rows = [(t, item, sum(sizes), len(sizes), max(sizes)) for t, item, sizes in found
+                if sum(sizes) >= least * self.sizes[item]]
+        return np.array(rows, dtype=np.int64).reshape(-1, 5).T
+
+    def _tiles(self, text: np.ndarray, place: np.ndarray, low: np.ndarray,
+               high: np.ndarray) -> list[tuple[int, int, list[int]]]:
+        """Text, item and tile lengths, from the places of seeds in texts and their range in the index."""
+        counts = high - low
         seed = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
-        text = np.repeat(np.searchsorted(per_text, hit, side="right") - 1, counts)
+        text, j = np.repeat(text, counts), np.repeat(place, counts)
         item, i = self.item[seed], self.at[seed]
-        j = np.repeat(starts[hit], counts) - offsets[text]
         # Seeds that follow each other on a diagonal form one maximal common passage.
         order = np.lexsort((i, j - i, item, text))
         text, item, i, j = text[order], item[order], i[order], j[order]
         follows = ((np.diff(text) == 0) & (np.diff(item) == 0) & (np.diff(i) == 1) & (np.diff(j) == 1))
-        first = np.flatnonzero(np.concatenate(([True], ~follows))) if len(i) else np.zeros(0, np.int64)
+        first = np.flatnonzero(np.concatenate(([True], ~follows)))
         size = np.diff(np.append(first, len(i))) + self.seed - 1
         pair = np.stack([text[first], item[first]], axis=1)
         bounds = [0, *(np.flatnonzero((np.diff(pair, axis=0) != 0).any(axis=1)) + 1), len(first)]
         passages = list(zip(i[first].tolist(), j[first].tolist(), size.tolist()))
-        found = []
-        for a, b in zip(bounds, bounds[1:]):
-            if a < b:
-                sizes = [tile[2] for tile in greedy_tiles(passages[a:b], self.seed)]
-                if sum(sizes) >= least * self.sizes[pair[a, 1]]:
-                    found.append((*pair[a].tolist(), sum(sizes), len(sizes), max(sizes)))
-        return np.array(found, dtype=np.int64).reshape(-1, 5).T
+        return [(*pair[a].tolist(), [tile[2] for tile in greedy_tiles(passages[a:b], self.seed)])
+                for a, b in zip(bounds, bounds[1:])]
 
 
 def _blocks(benchmark: DataFrame, seed: int) -> Iterator[tuple[SeedIndex, pa.Array]]:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import pytest
 from helpers import EXTRA, ODD, documents, prose
 
-from rxcycle.llm import shingle_join
+from rxcycle.llm import decontamination, shingle_join
 from rxcycle.llm.components import connected_components
 from rxcycle.llm.decontamination import drop_contaminated, find_contamination
 from rxcycle.llm.line_dedup import dedup_lines
@@ -122,6 +123,52 @@ def test_passages_in_mid_line_are_found_at_any_offset(spark):
         assert len(texts[i]) - len(row.text) > len(passage) / 2
 
 
+def brute_tiles(item: list, text: list, shortest: int) -> list[int]:
+    """Greedy string tiling as it is defined: mark the longest free common span, again and again."""
+    free, tiles = [set(range(len(item))), set(range(len(text)))], []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(text)):
+                size = 0
+                while i + size in free[0] and j + size in free[1] and item[i + size] == text[j + size]:
+                    size += 1
+                best = max(best, (size, -i, -j))
+        size, i, j = best[0], -best[1], -best[2]
+        if size < shortest:
+            return tiles
+        tiles.append(size)
+        free[0] -= set(range(i, i + size))
+        free[1] -= set(range(j, j + size))
+
+
+@pytest.mark.parametrize("many", [decontamination.MANY_PAIRS, 30, 0])
+def test_contamination_equals_brute_force(spark, monkeypatch, many):
+    monkeypatch.setattr(decontamination, "MANY_PAIRS", many)
+    rng = random.Random(many)
+    items, texts = ([" ".join(rng.choice("aab") for _ in range(rng.randint(0, size))) for _ in range(12)]
+                    for size in (25, 40))
+    benchmark = decontamination.pa.array(items)
+    found = decontamination.SeedIndex(benchmark, 3).covered(decontamination.pa.array(texts), 0.7)
+    want = []
+    for t, text in enumerate(texts):
+        for i, item in enumerate(items):
+            tiles = brute_tiles(item.split(), text.split(), 3)
+            if tiles and sum(tiles) >= 0.7 * len(item.split()):
+                want.append((t, i, sum(tiles), len(tiles), max(tiles)))
+    assert sorted(map(tuple, found.T.tolist())) == want
+
+
+def test_repeated_words_need_little_memory(spark):
+    texts = decontamination.pa.array(["zero " * 200_000, "one zero " * 50_000])
+    index = decontamination.SeedIndex(decontamination.pa.array(["zero " * 1000, "zero one " * 500]), 5)
+    tracemalloc.start()
+    found = index.covered(texts, 0.6)
+    assert tracemalloc.get_traced_memory()[1] < 200_000_000
+    tracemalloc.stop()
+    assert sorted(map(tuple, found.T.tolist())) == [(0, 0, 1000, 1, 1000), (1, 1, 1000, 1, 1000)]
+
+
 def test_benchmark_passages_are_found_in_any_order(spark):
     item, other = prose(50, 40), prose(51, 30)
     words = item.split()
