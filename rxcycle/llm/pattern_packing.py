@@ -25,8 +25,8 @@ from rxcycle.llm.hashing import small_batches
 from rxcycle.llm.tokens import document_ids, piece_bounds
 from rxcycle.workspace import checkpoint_root
 
-#: Pieces of one length are ranked in this many independent parts.
-RANK_PARTS = 64
+#: Pieces of one length are ranked in parts, each made for about this many pieces of the whole corpus.
+PART_PIECES = 1_000_000
 
 
 @dataclass
@@ -174,8 +174,9 @@ def pack_documents(documents: DataFrame, capacity: int = 2048,
     """
     checkpoint_root(documents.sparkSession)
     pieces = token_pieces(documents, capacity, vocabulary).checkpoint()
-    pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_PARTS)))
-    # At most capacity * RANK_PARTS rows, whatever the size of the corpus.
+    # Should all pieces have one length, a part still holds no more than that many.
+    parts = max(64, pieces.count() // PART_PIECES)
+    pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(parts)))
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = counts.select("length", "part", (F.sum("n").over(
         Window.partitionBy("length").orderBy("part")) - F.col("n")).alias("before"))
