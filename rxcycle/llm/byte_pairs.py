@@ -293,7 +293,7 @@ def encode_texts(documents: DataFrame, vocabulary: str | None = None) -> DataFra
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(path)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=1_000_000):
             ids = codec.encode(batch.column("text").to_pylist())
             offsets = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
             flat = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=offsets[-1])
