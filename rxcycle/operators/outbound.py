@@ -1,4 +1,4 @@
-"""Outbound stock slips: the latest snapshot per pharmacy and the package standard."""
+"""Outbound stock slips: the latest snapshot, the package standard, and a comparison with claims."""
 
 from __future__ import annotations
 
@@ -42,3 +42,37 @@ def with_package_standard(schedule: DataFrame, latest: DataFrame) -> DataFrame:
     cols = [F.when(F.col("_matched"), F.col("_standard")).otherwise(F.lit("")).alias(c)
             if c == "standard" else F.col(c) for c in schedule.columns]
     return joined.select(*cols)
+
+
+#: The kind of slip for medicines handed out.
+ISSUED = "出庫"
+#: Sums that differ by less than this are equal.
+SAME_AMOUNT = 0.005
+
+
+def issued_slips(outbound: DataFrame) -> DataFrame:
+    """Slips of medicines handed out, with the number of times that each counts (``copies``).
+
+    Exports overlap: a slip found in several counts as often as in the one that holds most of it.
+    """
+    slip = [c for c in OUTBOUND_COLUMNS if c not in ("snapshot_file", "line_no")]
+    in_export = (outbound.where(F.col("c02") == ISSUED).groupBy(*slip, "snapshot_file")
+                 .agg(F.count("*").alias("copies")))
+    return in_export.groupBy(*slip).agg(F.max("copies").alias("copies"))
+
+
+def reconcile(schedule: DataFrame, outbound: DataFrame) -> DataFrame:
+    """Quantities claimed and issued for each pharmacy, day and medicine, and whether they agree.
+
+    Both sides are added up in one grouping. A side without any row gives NULL, a missing amount adds 0.
+    """
+    amount, none = F.coalesce("total_amount", F.lit(0.0)), F.lit(None).cast("double")
+    claimed = schedule.select("pharmacy_code", "czDate", "medicine", amount.alias("claimed"), none.alias("issued"))
+    issued = issued_slips(outbound).select("pharmacy_code", sheet_date("czDate").alias("czDate"), "medicine",
+                                           none.alias("claimed"), (amount * F.col("copies")).alias("issued"))
+    status = (F.when(F.col("issued").isNull(), "unissued").when(F.col("claimed").isNull(), "unclaimed")
+              .when(F.abs(F.col("claimed") - F.col("issued")) < SAME_AMOUNT, "equal").otherwise("different"))
+    return (claimed.unionByName(issued).dropna(subset=["czDate", "medicine"])
+            .groupBy("pharmacy_code", "czDate", "medicine")
+            .agg(F.sum("claimed").alias("claimed"), F.sum("issued").alias("issued"))
+            .withColumn("status", status))

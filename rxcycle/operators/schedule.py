@@ -24,7 +24,7 @@ calendar and the drug master are broadcast after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import era_to_date
@@ -67,6 +67,11 @@ def with_drug_lines(rx_lines: DataFrame) -> DataFrame:
             .withColumn("drug_lines", F.collect_list(drug).over(prescription)))
 
 
+def dispensing_reject(day: Column, days: Column) -> Column:
+    """Why a dispensing cannot be scheduled; NULL if it can."""
+    return F.when(day.isNull(), F.lit("date")).when(days.isNull(), F.lit("days"))
+
+
 def dispensings(rx_lines: DataFrame, daily_forms=DAILY_FORMS) -> DataFrame:
     """``CZ`` lines with ``czDate``, ``days``, ``daily`` and a ``reject`` reason (NULL if good)."""
     cz_date = era_to_date("c03")
@@ -74,28 +79,21 @@ def dispensings(rx_lines: DataFrame, daily_forms=DAILY_FORMS) -> DataFrame:
     return (rx_lines.where(F.col("c00") == "CZ")
             .select("source_file", "line_no", "pharmacy_code", "payer", "claim_line",
                     "claim_no", "rx_line", "name", "hospital", "form", "drug_lines",
-                    F.col("c03").alias("cz_text"), F.col("c05").alias("days_text"),
                     cz_date.alias("czDate"), days.alias("days"),
                     F.coalesce(F.col("form").isin(*daily_forms), F.lit(False)).alias("daily"))
-            .withColumn("reject", F.when(F.col("czDate").isNull(), F.lit("date"))
-                        .when(F.col("days").isNull(), F.lit("days"))))
+            .withColumn("reject", dispensing_reject(F.col("czDate"), F.col("days"))))
 
 
-def dispensing_rejects(cz: DataFrame) -> DataFrame:
-    """Rejected dispensings: ``source_file, line_no, record, reason, value``."""
-    return (cz.where(F.col("reject").isNotNull())
-            .select("source_file", "line_no", F.lit("CZ").alias("record"),
-                    F.col("reject").alias("reason"),
-                    F.when(F.col("reject") == "date", F.col("cz_text"))
-                    .otherwise(F.col("days_text")).alias("value")))
+def line_rejects(rx_lines: DataFrame) -> DataFrame:
+    """Lines that cannot be scheduled: ``source_file, line_no, record, reason, value``.
 
-
-def drug_line_rejects(rx_lines: DataFrame) -> DataFrame:
-    """Drug lines whose amount is not a plain number."""
-    return (rx_lines.where((F.col("c00") == "IY")
-                           & ~F.coalesce(F.col("c03").rlike(PLAIN_NUMBER), F.lit(False)))
-            .select("source_file", "line_no", F.lit("IY").alias("record"),
-                    F.lit("amount").alias("reason"), F.col("c03").alias("value")))
+    Dispensings with an unreadable date or days, and drug lines whose amount is not a plain number.
+    """
+    reason = (F.when(F.col("c00") == "CZ", dispensing_reject(era_to_date("c03"), whole_number("c05")))
+              .when(~F.coalesce(F.col("c03").rlike(PLAIN_NUMBER), F.lit(False)), F.lit("amount")))
+    return (rx_lines.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("source_file", "line_no", F.col("c00").alias("record"), "reason",
+                    F.when(F.col("reason") == "days", F.col("c05")).otherwise(F.col("c03")).alias("value")))
 
 
 def due_dates(cz: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -183,8 +181,7 @@ class ScheduleParts:
         return schedule_columns(self.pairs, extra)
 
     def rejects(self) -> DataFrame:
-        return dispensing_rejects(self.dispensings).unionByName(
-            drug_line_rejects(self.rx_lines))
+        return line_rejects(self.rx_lines)
 
 
 def refill_schedule(lines: DataFrame, holidays: DataFrame, drugs: DataFrame,

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from ..operators import visits as V
 from ..operators.calendar import business_calendar, closed_days, roll_forward
 from ..operators.dimensions import sized_broadcast
 from ..operators.outbound import latest_outbound, with_package_standard
+from ..operators.repairs import due_dates, move_items, moved_items
 from ..operators.schedule import ScheduleParts, pair_drug_lines, quantity
 from ..operators.segments import (DEFAULT_LINES_PER_BLOCK, assign_claims, claim_segments,
                                   prescription_segments)
@@ -488,6 +490,39 @@ def drop_store(spark: SparkSession, tables_dir: str, root: str | None = None) ->
     return spark.createDataFrame([(store.name, existed)], "table_name string, existed boolean")
 
 
+def _repair(store: ScheduleStore, schedule: DataFrame) -> dict:
+    """Move due dates in the store; only months with a moved item are written again."""
+    path = posixpath.join(store.root, f"moves-{store.version() + 1:06d}-{uuid.uuid4().hex[:8]}")
+    moved_items(store.read(), due_dates(schedule)).write.parquet(path)
+    moves = store.spark.read.parquet(path)
+    months = store.months(moves)
+    before = store.read(months).count() if months else 0
+    if months:
+        store.publish(move_items(store.read(months), moves), months)
+    after = store.read(months).count() if months else 0
+    return {"moved": moves.count(), "merged": before - after, "moves": path}
+
+
+def repair_store(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Bring moved due dates in the store up to date with the claims; return the whole store.
+
+    An item whose due date the schedule no longer has takes the earliest one it has now. Items that then
+    are the same become one, so that no medicine is prepared twice. Repairing again changes nothing.
+    """
+    store = _seeded_store(spark, tables_dir, root, "repair_store")
+    _repair(store, refill_schedule(spark, tables_dir))
+    return store.read()
+
+
+def run_repair_store(spark: SparkSession, tables_dir: str, root: str) -> dict:
+    """Repair the store at ``root`` and report on it.
+
+    ``moved`` counts the items whose due date changed, ``merged`` those that went because another has
+    their new date; ``moves`` is a Parquet table of the old and new dates.
+    """
+    return _repair(_seeded_store(spark, tables_dir, root, "repair_store"), refill_schedule(spark, tables_dir))
+
+
 # --- incremental runs -------------------------------------------------------------------
 
 def anti_join_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -751,10 +786,7 @@ def audit_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``status`` is ``current`` if a schedule row of the item's key has its due date, ``moved`` if such
     rows all have others, and ``unclaimed`` without any; ``due`` is the earliest date they have.
     """
-    key = H.table_key(*[F.col(c) for c in ("czDate", "name", "hospital", "medicine", "total_amount")])
-    dates = (refill_schedule(spark, tables_dir).select("pharmacy_code", key.alias("tableKey"), "nextDate")
-             .where(F.col("tableKey").isNotNull()).groupBy("pharmacy_code", "tableKey")
-             .agg(F.min("nextDate").alias("due"), F.collect_set("nextDate").alias("dates")))
+    dates = due_dates(refill_schedule(spark, tables_dir))
     store = inputs.store_items(spark, tables_dir).select("pharmacy_code", "tableKey", "nextDate")
     status = (F.when(F.col("dates").isNull(), "unclaimed")
               .when(F.array_contains("dates", store_date("nextDate")), "current").otherwise("moved"))

@@ -7,7 +7,7 @@ import os
 import pytest
 
 import oracle
-from rxcycle.plans import jobs
+from rxcycle.plans import jobs, reports
 from rxcycle.plans.sql import sql_statements
 from rxcycle.streaming import claims as streams
 
@@ -15,7 +15,7 @@ STATEMENTS = sql_statements()
 
 
 def job(name):
-    return getattr(jobs, name, None) or getattr(streams, name)
+    return getattr(jobs, name, None) or getattr(reports, name, None) or getattr(streams, name)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
