@@ -34,42 +34,72 @@ from ..operators import history as H
 from ..operators import visits as V
 from ..operators.dimensions import drug_dimension
 from ..operators.schedule import ScheduleParts
-from ..schemas import CLAIM_LINES
+from ..schemas import CLAIM_LINES, SCHEDULE, SHEET_TEXT
 from ..sources import tables as T
 
 BATCH_LOG_SCHEMA = "batch_id long, attempt string, rows long, committed_at string"
 FILES = StructType([StructField("source_file", StringType())])
+REJECTS = StructType([StructField("source_file", StringType()), StructField("line_no", LongType()),
+                      *[StructField(c, StringType()) for c in ("record", "reason", "value")]])
+#: Batches whose folders are merged into one.
+MERGE_AFTER = 100
 
 
 class BatchTable:
     """A table appended to once per micro-batch, replay-safe through a commit log.
 
-    Every attempt at a batch has a folder of its own; the log names the one that counts.
+    Every attempt at a batch has a folder of its own; the log names the one that counts. Batches are
+    kept in groups of ``merge_after``, each with its own log. The first batch of a group merges the
+    group before it into one folder, so a reader lists one folder for each merged group and those of the
+    newest group, not those of every batch. A merge is a batch of the ``merged`` part, numbered by group,
+    and as safe to repeat.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, merge_after: int = MERGE_AFTER):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = CommitLog(spark, self.root, BATCH_LOG_SCHEMA)
+        self.schema = schema
+        self.merge_after = merge_after
+        self._open: int | None = None
+
+    def log(self, part: str) -> CommitLog:
+        return CommitLog(self.spark, posixpath.join(self.root, part), BATCH_LOG_SCHEMA)
+
+    def open_group(self) -> int:
+        """The number of the group that isn't merged yet."""
+        last = self.log("merged").latest("batch_id")
+        return 0 if last is None else last["batch_id"] + 1
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
+        if self._open is None:
+            self._open = self.open_group()
+        while self._open < batch_id // self.merge_after:
+            self._write("merged", self._open, self._read(f"group-{self._open}"))
+            self._open += 1
+        self._write(f"group-{batch_id // self.merge_after}", batch_id, rows)
+
+    def _write(self, part: str, number: int, rows: DataFrame) -> None:
         attempt = f"run-{uuid.uuid4().hex}"
         written = Observation()
         (rows.observe(written, F.count(F.lit(1)).alias("rows"))
-         .write.parquet(posixpath.join(self.root, "rows", f"batch_id={batch_id}", f"attempt={attempt}")))
-        self.log.append((batch_id, attempt, written.get["rows"], dt.datetime.now().isoformat()))
+         .write.parquet(posixpath.join(self.root, part, "rows", f"batch_id={number}", f"attempt={attempt}")))
+        self.log(part).append((number, attempt, written.get["rows"], dt.datetime.now().isoformat()))
 
-    def read(self, schema: StructType, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
         """The rows of all committed batches, or of those with a smaller id than ``before``."""
-        log = self.log.records()
+        return self._read("merged").unionByName(self._read(f"group-{self.open_group()}", before))
+
+    def _read(self, part: str, before: int | None = None) -> DataFrame:
+        log = self.log(part).records()
         if log is None:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], self.schema)
         if before is not None:
             log = log.where(F.col("batch_id") < before)
         last = log.groupBy("batch_id").agg(F.max_by("attempt", "committed_at").alias("attempt"))
-        stored = StructType([*schema.fields, StructField("batch_id", LongType()), StructField("attempt", StringType())])
-        rows = self.spark.read.schema(stored).parquet(posixpath.join(self.root, "rows"))
-        return rows.join(last, ["batch_id", "attempt"], "left_semi").select(*schema.fieldNames())
+        stored = StructType([*self.schema.fields, StructField("batch_id", LongType()),
+                             StructField("attempt", StringType())])
+        rows = self.spark.read.schema(stored).parquet(posixpath.join(self.root, part, "rows"))
+        return rows.join(last, ["batch_id", "attempt"], "left_semi").select(*self.schema.fieldNames())
 
 
 def claim_line_stream(spark: SparkSession, source: str, glob: str | None = None,
@@ -104,21 +134,26 @@ def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint
 class ScheduleStream:
     """Refill schedule rows (and quarantined lines) appended per micro-batch."""
 
-    def __init__(self, spark: SparkSession, root: str, holidays: DataFrame, drugs: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, holidays: DataFrame, drugs: DataFrame,
+                 merge_after: int = MERGE_AFTER):
         self.spark = spark
         self.root = root.rstrip("/")
         self.holidays = holidays
         self.drugs = drugs
-        self.schedule = BatchTable(spark, posixpath.join(self.root, "schedule"))
-        self.rejects = BatchTable(spark, posixpath.join(self.root, "rejects"))
-        self.files = BatchTable(spark, posixpath.join(self.root, "files"))
+        self.merge_after = merge_after
+        self.schedule = self.table("schedule", SCHEDULE)
+        self.rejects = self.table("rejects", REJECTS)
+        self.files = self.table("files", FILES)
+
+    def table(self, name: str, schema: StructType) -> BatchTable:
+        return BatchTable(self.spark, posixpath.join(self.root, name), schema, self.merge_after)
 
     def rows_for(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         parts = ScheduleParts(batch, self.holidays, self.drugs)
         return parts.rows(), parts.rejects()
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.files.read(FILES, before=batch_id)
+        known = self.files.read(before=batch_id)
         fresh = batch.join(known, "source_file", "left_anti").select(*batch.columns)
         rows, rejects = self.rows_for(fresh)
         self.rejects.write(batch_id, rejects)
@@ -134,27 +169,25 @@ class ScheduleStream:
         _run(stream, self.handle, posixpath.join(self.root, "checkpoint"), available_now)
 
     def result(self) -> DataFrame:
-        from ..schemas import SCHEDULE
-        return self.schedule.read(SCHEDULE)
+        return self.schedule.read()
 
 
 class NewRowsStream(ScheduleStream):
     """Sheet rows for visits the (fixed) store does not hold, appended per micro-batch."""
 
     def __init__(self, spark: SparkSession, root: str, holidays: DataFrame, drugs: DataFrame,
-                 store: DataFrame, exclude: str = V.DEFAULT_EXCLUDE):
-        super().__init__(spark, root, holidays, drugs)
+                 store: DataFrame, exclude: str = V.DEFAULT_EXCLUDE, merge_after: int = MERGE_AFTER):
+        super().__init__(spark, root, holidays, drugs, merge_after)
         self.store = store
         self.exclude = exclude
-        self.new_rows = BatchTable(spark, posixpath.join(self.root, "new_rows"))
+        self.new_rows = self.table("new_rows", SHEET_TEXT)
 
     def emit(self, rows: DataFrame, batch_id: int) -> None:
         new = V.unstored_visits(H.exclude_hospital(rows, self.exclude), self.store)
         self.new_rows.write(batch_id, V.sheet_text(new))
 
     def result(self) -> DataFrame:
-        from ..schemas import SHEET_TEXT
-        return self.new_rows.read(SHEET_TEXT)
+        return self.new_rows.read()
 
 
 def refill_schedule_stream(spark: SparkSession, tables_dir: str, root: str | None = None,

@@ -6,11 +6,12 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 import oracle
 from rxcycle.plans import inputs, jobs
 from rxcycle.schemas import SCHEDULE, SHEET_TEXT
-from rxcycle.streaming.claims import NewRowsStream, ScheduleStream, new_rows_stream, refill_schedule_stream
+from rxcycle.streaming.claims import BatchTable, NewRowsStream, ScheduleStream, new_rows_stream, refill_schedule_stream
 
 
 class Stop(RuntimeError):
@@ -39,7 +40,8 @@ def small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def test_schedule_stream_survives_a_stop(spark, small, scratch):
+@pytest.mark.parametrize("merge_after", [100, 2])
+def test_schedule_stream_survives_a_stop(spark, small, scratch, merge_after):
     landing = os.path.join(scratch, "landing")
     land_files(spark, small, landing)
     root = os.path.join(scratch, "stream")
@@ -56,11 +58,11 @@ def test_schedule_stream_survives_a_stop(spark, small, scratch):
                 raise Stop("stopped after writing batch")
             super().handle(batch, batch_id)
 
-    flaky = Flaky(spark, root, holidays, drugs)
+    flaky = Flaky(spark, root, holidays, drugs, merge_after)
     with pytest.raises(Exception):
         flaky.run(landing + "/*", max_files_per_trigger=1)
-    ScheduleStream(spark, root, holidays, drugs).run(landing + "/*", max_files_per_trigger=1)
-    got = ScheduleStream(spark, root, holidays, drugs).result()
+    ScheduleStream(spark, root, holidays, drugs, merge_after).run(landing + "/*", max_files_per_trigger=1)
+    got = ScheduleStream(spark, root, holidays, drugs, merge_after).result()
     want = jobs.refill_schedule(spark, small)
     assert oracle.normalise(oracle.spark_rows(got)) == oracle.normalise(oracle.spark_rows(want))
 
@@ -86,10 +88,29 @@ def test_claim_files_delivered_again_change_nothing(spark, small, scratch):
     again = spark.read.parquet(os.path.join(landing, "arrival-000"))
     again.write.parquet(os.path.join(landing, "arrival-again"))
     job.run(landing + "/*")
-    assert job.schedule.log.records().count() == 2
+    assert job.schedule.log("group-0").records().count() == 2
     assert oracle.normalise(oracle.spark_rows(job.result())) == before
 
 
+def test_batches_are_merged_and_can_be_repeated(spark, scratch):
+    schema = StructType([StructField("n", LongType())])
+
+    def table():
+        return BatchTable(spark, os.path.join(scratch, "t"), schema, merge_after=3)
+
+    for batch in range(8):
+        table().write(batch, spark.range(batch * 10, batch * 10 + 2).toDF("n"))
+        assert table().read(before=batch).count() == 2 * batch
+    table().write(7, spark.range(70, 73).toDF("n"))  # the last batch again, as after a stop
+    table()._write("merged", 1, table()._read("group-1"))  # and a merge
+    found = table().read()
+    assert sorted(r["n"] for r in found.collect()) == sorted([b * 10 + i for b in range(8) for i in (0, 1)] + [72])
+    folders = {os.path.dirname(path).split("/t/")[1].split("/attempt")[0] for path in found.inputFiles()
+               if "/_commits/" not in path}
+    assert folders == {"merged/rows/batch_id=0", "merged/rows/batch_id=1", "group-2/rows/batch_id=6",
+                       "group-2/rows/batch_id=7"}
+
+
 @pytest.mark.parametrize("stream, batch", [(refill_schedule_stream, jobs.refill_schedule),
                                            (new_rows_stream, jobs.new_rows_by_visit)])
 def test_streams_read_a_table_of_several_part_files(spark, small, scratch, stream, batch):
