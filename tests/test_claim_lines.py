@@ -29,3 +29,9 @@ def test_late_files_count_lines_without_a_row_for_each(spark, tables):
     assert [(r["source_file"], r["days_late"], r["lines"]) for r in late.collect()] == [(FILE, 62, 130)]
     keys = [line for line in plan_text(late).split("\n") if "HashAggregate(keys=[" in line]
     assert keys and not any("line_no" in line.split("functions=")[0].replace("shiftright(line_no", "") for line in keys)
+
+
+def test_records_are_not_collected_before_their_shuffle(spark, tables):
+    records = jobs.scan_claim_records(spark, tables)
+    assert "Aggregate" not in plan_text(records)
+    assert sorted((r["line_no"], r["c04"]) for r in records.collect()) == [(no, f"AB{no}") for no in range(1, 131)]
