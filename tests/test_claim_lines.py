@@ -35,3 +35,9 @@ def test_records_are_not_collected_before_their_shuffle(spark, tables):
     records = jobs.scan_claim_records(spark, tables)
     assert "Aggregate" not in plan_text(records)
     assert sorted((r["line_no"], r["c04"]) for r in records.collect()) == [(no, f"AB{no}") for no in range(1, 131)]
+
+
+def test_record_types_are_clean_and_not_collected_before_their_shuffle(spark, tables):
+    records = jobs.split_record_types(spark, tables)
+    assert "Aggregate" not in plan_text(records)
+    assert sorted((r["line_no"], r["name"]) for r in records.collect()) == [(no, f"AB{no}") for no in range(1, 131, 2)]
