@@ -19,11 +19,12 @@ def daily_supplies(rows: DataFrame, *more_keys: str) -> DataFrame:
     """One supply for each patient, medicine, dispensing day and value of ``more_keys``.
 
     ``rows`` are schedule rows with ``daily`` and ``days``. Of equal supplies the longest counts. Rows
-    with a NULL in a key, or of less than a day, are left out.
+    with a NULL in a key, or of less than a day, are left out. A patient's supplies of a medicine come
+    in one partition, which windows over them need too.
     """
     keys = [*PATIENT_MEDICINE, *more_keys, "czDate"]
     return (rows.where(F.col("daily") & (F.col("days") >= 1)).dropna(subset=keys)
-            .groupBy(*keys).agg(F.max("days").cast("long").alias("days")))
+            .select(*keys, "days").repartition(*PATIENT_MEDICINE).groupBy(*keys).agg(F.max("days").cast("long").alias("days")))
 
 
 def overlapping_supplies(supplies: DataFrame) -> DataFrame:
@@ -31,12 +32,15 @@ def overlapping_supplies(supplies: DataFrame) -> DataFrame:
 
     The later supply is looked up by the period it begins in, the earlier one by every period it
     covers, so a pair meets once and a patient with many supplies is spread over tasks. An earlier
-    supply is followed no further than the patient's last one, however many days it claims.
+    supply is followed no further than the patient's last one, however many days it claims. Patients
+    who get the medicine from one hospital only are left out before that.
     """
     start = F.unix_date("czDate").cast("long")
-    newest = F.max("start").over(Window.partitionBy(*PATIENT_MEDICINE))
+    patient = Window.partitionBy(*PATIENT_MEDICINE)
     spans = (supplies.withColumn("start", start).withColumn("end", F.col("start") + F.col("days") - 1)
-             .withColumn("newest", newest))
+             .withColumns({"newest": F.max("start").over(patient), "one": F.min("hospital").over(patient),
+                           "other": F.max("hospital").over(patient)})
+             .where(F.col("one") != F.col("other")))
 
     def period(day):
         return F.floor(day / PERIOD_DAYS)

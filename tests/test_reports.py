@@ -15,6 +15,7 @@ from rxcycle.operators.supplies import covered_days, daily_supplies, overlapping
 from rxcycle.plans import inputs, jobs, reports
 from rxcycle.schemas import STORE_COLUMNS
 from rxcycle.store import ScheduleStore
+from test_properties import plan_text
 
 SUPPLY_ROWS = "pharmacy_code string, name string, medicine string, hospital string, czDate date, daily boolean, days int"
 START = dt.date(2019, 1, 1)
@@ -59,6 +60,13 @@ def test_overlapping_supplies_are_all_pairs_that_share_a_day(spark, supply_rows)
     assert len(got) == len(want) > 100 and set(got) == want
 
 
+def test_supplies_from_one_hospital_are_not_paired(spark, supply_rows):
+    """They are left out before the join, and supplies are shuffled by patient and medicine before that."""
+    plan = plan_text(overlapping_supplies(daily_supplies(spark.createDataFrame(supply_rows, SUPPLY_ROWS), "hospital")))
+    assert "NOT (one" in plan
+    assert not [line for line in plan.split("\n") if "Exchange" in line and "hospital#" in line]
+
+
 def test_covered_days_equal_a_stock_followed_day_by_day(spark, supply_rows):
     patients: dict[tuple, dict] = {}
     for (*patient, date), days in longest(supply_rows, 0, 1, 2, 4).items():
