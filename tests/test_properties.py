@@ -144,7 +144,7 @@ def test_claim_lines_are_read_and_segmented_once(spark, small):
     """One scan and one shuffle by file and block feed dispensings and drug lines."""
     plan = plan_text(jobs.refill_schedule(spark, small))
     assert sum("FileScan" in line and "claim_lines" in line for line in plan.split("\n")) == 1
-    assert plan.count("Exchange hashpartitioning(source_file") == 2
+    assert plan.count("Exchange hashpartitioning(source_file") == 1
     assert "SortMergeJoin" not in plan
 
 
