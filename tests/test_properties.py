@@ -162,3 +162,11 @@ def test_history_is_not_shuffled_by_pharmacy(spark, small):
 def test_due_window_reaches_the_scan(spark, small):
     plan = plan_text(jobs.due_list(spark, small), "formatted")
     assert "GreaterThanOrEqual(nextDate,2019/05/01)" in plan
+
+
+def test_only_needed_claim_fields_are_shuffled(spark, small):
+    from rxcycle.operators.schedule import schedule_lines
+    lines = schedule_lines(inputs.claim_lines(spark, small))
+    filled = {r["c00"]: {c for c in ("c02", "c03", "c04", "c05", "c12") if r[c]} for r in
+              lines.groupBy("c00").agg(*[F.count(c).alias(c) for c in ("c02", "c03", "c04", "c05", "c12")]).collect()}
+    assert filled == {"RE": {"c04", "c12"}, "SH": {"c02"}, "CZ": {"c03", "c05"}, "IY": {"c02", "c03"}}
