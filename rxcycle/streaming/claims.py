@@ -32,7 +32,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ..commitlog import CommitLog
 from ..operators import history as H
 from ..operators import visits as V
-from ..operators.dimensions import drug_dimension
+from ..operators.dimensions import drug_dimension, sized_broadcast
 from ..operators.schedule import ScheduleParts
 from ..schemas import CLAIM_LINES, SCHEDULE, SHEET_TEXT
 from ..sources import tables as T
@@ -152,9 +152,13 @@ class ScheduleStream:
         parts = ScheduleParts(batch, self.holidays, self.drugs)
         return parts.rows(), parts.rejects()
 
+    def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Lines of files that no earlier batch had. The list of those files is broadcast, so lines stay in place."""
+        known = sized_broadcast(self.files.read(before=batch_id))
+        return batch.join(known, "source_file", "left_anti").select(*batch.columns)
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.files.read(before=batch_id)
-        fresh = batch.join(known, "source_file", "left_anti").select(*batch.columns)
+        fresh = self.fresh(batch, batch_id)
         rows, rejects = self.rows_for(fresh)
         self.rejects.write(batch_id, rejects)
         self.emit(rows, batch_id)

@@ -12,6 +12,7 @@ import oracle
 from rxcycle.plans import inputs, jobs
 from rxcycle.schemas import SCHEDULE, SHEET_TEXT
 from rxcycle.streaming.claims import BatchTable, NewRowsStream, ScheduleStream, new_rows_stream, refill_schedule_stream
+from test_properties import plan_text
 
 
 class Stop(RuntimeError):
@@ -129,3 +130,13 @@ def test_schedule_table_schema(spark, small, scratch):
     job = ScheduleStream(spark, os.path.join(scratch, "s"), inputs.holidays(spark, small),
                          inputs.drugs(spark, small))
     assert job.result().schema == SCHEDULE
+
+
+def test_lines_stay_in_place_while_known_files_are_left_out(spark, small, scratch):
+    job = ScheduleStream(spark, scratch, inputs.holidays(spark, small), inputs.drugs(spark, small))
+    lines = inputs.claim_lines(spark, small)
+    first = lines.agg(F.min("source_file")).first()[0]
+    job.files.write(0, lines.where(F.col("source_file") == first).select("source_file").distinct())
+    fresh = job.fresh(lines, 1)
+    assert "SortMergeJoin" not in plan_text(fresh)
+    assert fresh.count() == lines.where(F.col("source_file") != first).count()
