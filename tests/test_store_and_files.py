@@ -15,6 +15,7 @@ from rxcycle.plans import jobs
 from rxcycle.schemas import SCHEDULE, STORE
 from rxcycle.sinks.csv import read_csv, read_text_csv, write_csv, write_text_csv
 from rxcycle.sources.claims import claim_records, read_claim_files
+from rxcycle.sources.files import number_records, read_records
 from rxcycle.store import ScheduleStore, StoreNotFoundError
 
 ITEM = ("2019/04/15A", "2019/05/07", "p1", "A", "H", "M", Decimal("42.00"), "2019/05/21",
@@ -164,3 +165,21 @@ def test_claim_files_keep_line_order_across_splits(spark, scratch):
     assert [g[1] for g in got] == [line.split(",")[0] for line in lines]
     assert got[0][2] == "患者0①"
     assert claim_records(read).count() == len(lines)
+
+
+def test_many_small_claim_files_are_read_by_few_tasks(spark, scratch):
+    # Made-up claim files, one line longer each; every file is a split of its own.
+    for size in range(1, 41):
+        with open(os.path.join(scratch, f"CLAIMS-{size}.CYO"), "w") as f:
+            f.writelines(f"RE,{line}\r\n" for line in range(1, size + 1))
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 27))
+    try:
+        records = read_records(spark, scratch, 2)
+        assert records.rdd.getNumPartitions() == 40
+        out = os.path.join(scratch, "numbered")
+        number_records(records).write.parquet(out)
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert len([name for name in os.listdir(out) if name.startswith("part-")]) <= 8
+    read = spark.read.parquet(out)
+    assert read.count() == 820 and read.where(F.col("line_no") != F.col("f001").cast("long")).isEmpty()
